@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -41,7 +42,7 @@ def collapse_spaces(c: Column) -> Column:
     return F.trim(F.regexp_replace(c, r"\s+", " "))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """Unicode NFC normal form (composed characters), NULL kept."""
     return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else None)
