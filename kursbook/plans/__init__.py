@@ -1 +1,14 @@
 """Jobs over a folder of input tables: each takes ``(spark, data_dir)`` and returns a DataFrame."""
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "sql"
+
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB statements that state independently what some jobs return.
+
+    Each file in ``sql/`` is named after the job it describes and reads the
+    input tables as views named after them.
+    """
+    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}
