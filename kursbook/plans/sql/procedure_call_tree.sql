@@ -16,5 +16,5 @@ WITH RECURSIVE walk(start_id, cur, parent, hops, visited, labels, broken, cyclic
   WHERE NOT w.done
 )
 SELECT start_id AS log_id, CAST(hops AS INTEGER) AS depth, cur AS top_id,
-       array_to_string(list_filter(labels, x -> x IS NOT NULL), ' > ') AS path, broken
+       array_to_string(list_filter(labels, lambda x: x IS NOT NULL), ' > ') AS path, broken
 FROM walk WHERE done
