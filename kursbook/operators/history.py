@@ -211,6 +211,7 @@ class HistoryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._applied: set[int] | None = None
 
     @property
     def versions_path(self) -> str:
@@ -225,9 +226,14 @@ class HistoryStore:
         return f"{self.root}/applied"
 
     def applied_batches(self) -> list[int]:
-        if not path_exists(self.spark, self.applied_path):
-            return []
-        return [r.batch_id for r in self.spark.read.parquet(self.applied_path).select("batch_id").distinct().collect()]
+        """Completed batch ids (read once, then kept up to date by ``apply``)."""
+        if self._applied is None:
+            if path_exists(self.spark, self.applied_path):
+                rows = self.spark.read.parquet(self.applied_path).select("batch_id").distinct().collect()
+                self._applied = {r.batch_id for r in rows}
+            else:
+                self._applied = set()
+        return sorted(self._applied)
 
     def _read(self, path: str, schema: T.StructType, part: str, below: int | None) -> DataFrame:
         names = [d for d in list_dirs(self.spark, path) if d.startswith(part + "=")]
@@ -258,10 +264,16 @@ class HistoryStore:
     def apply(self, staged: DataFrame, batch_id: int, batch_row: DataFrame | None = None) -> bool:
         """Apply one batch's staged snapshot; returns False when it was already applied.
 
-        An empty snapshot changes nothing but still marks the batch done.
+        The snapshot is written first, so the merge reads it from storage
+        rather than recomputing it; the merge result is persisted once and
+        written as the batch's new versions and closures.  An empty
+        snapshot changes nothing but still marks the batch done.
         """
         if batch_id in self.applied_batches():
             return False
+        staged_path = f"{self.root}/staged/batch_id={batch_id}"
+        staged.write.mode("overwrite").parquet(staged_path)
+        staged = self.spark.read.parquet(staged_path)
         if not staged.isEmpty():
             new_versions, closures = apply_snapshot(self.open_versions(batch_id), staged, batch_id)
             new_versions.drop("batch_id").write.mode("overwrite").parquet(f"{self.versions_path}/batch_id={batch_id}")
@@ -269,4 +281,9 @@ class HistoryStore:
         if batch_row is None:
             batch_row = self.spark.createDataFrame([(batch_id,)], "batch_id long")
         batch_row.write.mode("append").parquet(self.applied_path)
+        self.applied_batches()
+        self._applied.add(batch_id)
         return True
+
+    def staged(self, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/staged/batch_id={batch_id}")

@@ -49,37 +49,63 @@ class IncomeLoad:
 
     def run(self, until: int | None = None) -> None:
         """Load every batch not yet completed, in order (up to ``until`` when given)."""
+        done = set(self.completed())
         for b in ledger.batch_ids(self.spark, self.data_dir):
             if until is not None and b > until:
                 break
-            if b not in self.completed():
+            if b not in done:
                 self.load_batch(b)
+                done.add(b)
 
     def load_batch(self, b: int) -> None:
         spark = self.spark
-        docs = rates.documents(spark, self.data_dir, max_batch=b)
-        quotes = rates.land_quotes(docs, f"{self.root}/quotes/batch_id={b}")
+        new_docs = rates.documents(spark, self.data_dir).filter(F.col("batch_id") == b)
+        candidates = self.land_documents(new_docs, b)
+        quotes = self.merge_quotes(candidates, b)
         daily = self.daily_rates.upsert(rates.daily_rates_from(quotes), ["date_id"])
 
         rows = ledger.ledger(spark, self.data_dir).filter(F.col("batch_id") == b)
         dropped = dropped_reasons(rows, daily).filter(F.col("reason").isNotNull()).select("entry_id", "taxpayer_id", "reason")
         dropped.write.mode("overwrite").parquet(f"{self.root}/dropped/batch_id={b}")
-        staged = stage_snapshot(rows)
-        self.history.apply(staged, b)
+        self.history.apply(stage_snapshot(rows), b)
 
-        open_now = current_rows(self.history.history())
-        facts = self.facts.write(income.build_facts(open_now, daily).select(*income.FACT_COLUMNS))
+        history = self.history.history()
+        facts = self.facts.write(income.build_facts(current_rows(history), daily).select(*income.FACT_COLUMNS))
 
-        self.audit(b, rows, staged, docs.filter(F.col("batch_id") == b), facts).write.mode("overwrite").parquet(
+        self.audit(b, rows, self.history.staged(b), candidates, facts, history).write.mode("overwrite").parquet(
             f"{self.root}/audit/batch_id={b}"
         )
         batch_row = read_table(spark, self.data_dir, "batches").filter(F.col("batch_id") == b)
         batch_row.write.mode("append").parquet(self.batches_path)
 
-    def audit(self, b: int, rows: DataFrame, staged: DataFrame, docs_of_batch: DataFrame, facts: DataFrame) -> DataFrame:
+    def land_documents(self, docs: DataFrame, b: int) -> DataFrame:
+        """Shreds the documents landed with batch ``b`` once; quarantines what is unusable."""
+        states = rate_xml.with_document_state(rate_xml.distinct_documents(docs))
+        states.filter(F.col("state") != "usable").select(
+            "doc_id", "batch_id", "currency", "url", "status", F.col("state").alias("reason")
+        ).write.mode("overwrite").parquet(f"{self.root}/quarantine_documents/batch_id={b}")
+        path = f"{self.root}/candidates/batch_id={b}"
+        rate_xml.quote_candidates(docs).write.mode("overwrite").parquet(path)
+        candidates = self.spark.read.parquet(path)
+        candidates.filter(~F.col("valid")).write.mode("overwrite").parquet(f"{self.root}/quarantine_records/batch_id={b}")
+        return candidates
+
+    def merge_quotes(self, candidates: DataFrame, b: int) -> DataFrame:
+        """The quote table after batch ``b``: earlier winners plus this batch's valid records."""
+        cols = ["currency", "quote_date", "nominal", "rate", "doc_id", "fetched_at", "batch_id", "record_no"]
+        new = candidates.filter("valid").select(*cols)
+        prev = [d for d in list_dirs(self.spark, f"{self.root}/quotes") if d.startswith("batch_id=") and int(d[9:]) < b]
+        if prev:
+            latest = f"{self.root}/quotes/{max(prev, key=lambda d: int(d[9:]))}"
+            new = self.spark.read.parquet(latest).select(*cols).unionByName(new)
+        merged = rate_xml.choose_quotes(new.withColumn("valid", F.lit(True))).withColumn("record_no", F.lit(0))
+        path = f"{self.root}/quotes/batch_id={b}"
+        merged.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def audit(self, b: int, rows: DataFrame, staged: DataFrame, candidates: DataFrame, facts: DataFrame, h: DataFrame) -> DataFrame:
         """Row counts of each load step of batch ``b``, zero counts included."""
         spark = self.spark
-        h = self.history.history()
         counts = [
             rows.select(F.lit("uploaded").alias("step")),
             staged.select(F.lit("staged").alias("step")),
@@ -88,7 +114,7 @@ class IncomeLoad:
             h.filter(F.col("end_batch_id") == b).select(F.lit("closed").alias("step")),
             facts.filter(F.col("kind") == "income").select(F.lit("income_facts").alias("step")),
             facts.filter(F.col("kind") == "fx_gain").select(F.lit("gain_facts").alias("step")),
-            rate_xml.quote_candidates(docs_of_batch).filter("valid").select(F.lit("quotes").alias("step")),
+            candidates.filter("valid").select(F.lit("quotes").alias("step")),
         ]
         allrows = counts[0]
         for c in counts[1:]:
