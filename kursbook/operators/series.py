@@ -154,3 +154,17 @@ def days_in_periods(calendar_days: DataFrame, periods: DataFrame) -> DataFrame:
         "period_start", F.explode(F.sequence("period_start", F.date_sub("period_end", 1))).alias("day")
     )
     return calendar_days.join(expanded, "day", "inner")
+
+
+def neighbor_gaps(days: DataFrame, day: str = "day", by: list[str] | None = None) -> DataFrame:
+    """Previous and next day of each day, the next day's key (0 after the last) and the distance to it."""
+    by = by or []
+    w = Window.partitionBy(*by).orderBy(day)
+    nxt = F.lead(day).over(w)
+    return days.select(
+        "*",
+        F.lag(day).over(w).alias("prev_day"),
+        nxt.alias("next_day"),
+        F.coalesce(date_key(nxt), F.lit(0)).alias("next_date_id"),
+        F.datediff(nxt, F.col(day)).alias("days_to_next"),
+    )
