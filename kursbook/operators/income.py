@@ -27,9 +27,18 @@ def rate_lookup(daily_rates: DataFrame, key: str, rate_name: str) -> DataFrame:
 
 
 def with_rates(versions: DataFrame, daily_rates: DataFrame) -> DataFrame:
-    """Adds ``receipt_rate`` and ``sale_rate`` (NULL when the day has no rate)."""
-    return versions.join(rate_lookup(daily_rates, "date_id", "receipt_rate"), "date_id", "left").join(
-        rate_lookup(daily_rates, "exchange_date_id", "sale_rate"), "exchange_date_id", "left"
+    """Adds ``receipt_rate`` and ``sale_rate`` (NULL when the day has no rate).
+
+    Both lookups join the same broadcast rate table, so the rate plan is
+    computed and broadcast once and reused for the second lookup.
+    """
+    rates = F.broadcast(daily_rates.select("date_id", "rate"))
+    on_receipt, on_sale = rates.alias("_receipt"), rates.alias("_sale")
+    v = versions.alias("_v")
+    return (
+        v.join(on_receipt, F.col("_v.date_id") == F.col("_receipt.date_id"), "left")
+        .join(on_sale, F.col("_v.exchange_date_id") == F.col("_sale.date_id"), "left")
+        .select("_v.*", F.col("_receipt.rate").alias("receipt_rate"), F.col("_sale.rate").alias("sale_rate"))
     )
 
 
@@ -43,28 +52,29 @@ def gain_columns(rated: DataFrame) -> DataFrame:
     )
 
 
-def build_facts(open_versions: DataFrame, daily_rates: DataFrame) -> DataFrame:
+def build_facts(open_versions: DataFrame, daily_rates: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Income facts plus positive exchange-gain facts of open versions.
 
     Income: ``income_usd x rate(receipt day)``.  Gain: the sale value at the
     sale day's rate minus the same value at the receipt day's rate, only
     when above zero; losses are ignored and the ledger's own sale rate is
     never used.  Both kinds are dated on the receipt day.  One pass over
-    the versions with two broadcast lookups; no self join.
+    the versions with two broadcast lookups, each row emitting zero, one or
+    two facts; no self join and no union of two scans.
     """
     rated = gain_columns(with_rates(open_versions, daily_rates))
-    income = rated.filter(F.col("income_usd").isNotNull() & F.col("receipt_rate").isNotNull()).select(
-        "natural_key",
-        F.lit("income").alias("kind"),
-        "taxpayer_id",
-        "date_id",
-        "batch_id",
-        round_money(F.col("income_usd") * F.col("receipt_rate")).alias("amount_rub"),
+    income_amount = round_money(F.col("income_usd") * F.col("receipt_rate"))
+    income = F.when(
+        F.col("income_usd").isNotNull() & F.col("receipt_rate").isNotNull(),
+        F.struct(F.lit("income").alias("kind"), income_amount.alias("amount_rub")),
     )
-    gains = rated.filter(F.col("difference") > 0).select(
-        "natural_key", F.lit("fx_gain").alias("kind"), "taxpayer_id", "date_id", "batch_id", F.col("difference").alias("amount_rub")
+    gain = F.when(F.col("difference") > 0, F.struct(F.lit("fx_gain").alias("kind"), F.col("difference").alias("amount_rub")))
+    kinds = F.filter(F.array(income, gain), lambda f: f.isNotNull())
+    keep = keep or []
+    facts = rated.select("natural_key", "taxpayer_id", "date_id", "batch_id", *keep, F.explode(kinds).alias("_f"))
+    return facts.select(
+        "natural_key", F.col("_f.kind").alias("kind"), "taxpayer_id", "date_id", "batch_id", F.col("_f.amount_rub").alias("amount_rub"), *keep
     )
-    return income.unionByName(gains)
 
 
 def exact_sum(c: str) -> Column:
@@ -92,10 +102,12 @@ def yearly_income(facts: DataFrame) -> DataFrame:
     )
 
 
-def monthly_totals(facts: DataFrame, open_versions: DataFrame) -> DataFrame:
-    """Portfolio view per month: taxpayers, USD and rouble income, gains."""
-    usd = open_versions.select("natural_key", "income_usd")
-    f = facts.join(usd, "natural_key", "left")
+def monthly_totals(facts: DataFrame) -> DataFrame:
+    """Portfolio view per month: taxpayers, USD and rouble income, gains.
+
+    ``facts`` carries the ``income_usd`` of the version behind each fact.
+    """
+    f = facts
     month = F.trunc(key_to_date("date_id"), "month").alias("month")
     is_income = F.col("kind") == "income"
     zero = F.lit(0).cast("decimal(38,4)")

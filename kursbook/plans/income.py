@@ -43,7 +43,7 @@ def yearly_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_income_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     ov = open_versions(spark, data_dir)
-    return income.monthly_totals(income.build_facts(ov, usd_rates(spark, data_dir)), ov)
+    return income.monthly_totals(income.build_facts(ov, usd_rates(spark, data_dir), keep=["income_usd"]))
 
 
 def top_taxpayers_by_income(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
