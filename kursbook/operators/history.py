@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,13 +129,10 @@ def stage_snapshot(
     )
 
 
-def apply_snapshot(open_versions: DataFrame, staged: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """Merge one non-empty staged snapshot into the open versions.
+def merge_frame(open_versions: DataFrame, staged: DataFrame) -> DataFrame:
+    """Open versions and staged rows side by side on the natural key, changed keys only.
 
-    Returns ``(new_versions, closures)``.  An open version whose key is
-    absent from the snapshot, or present with another content key, closes
-    in this batch; a staged row that is new or changed opens a version.
-    Unchanged rows produce nothing.  One full outer join on the natural key.
+    One full outer join; unchanged rows (same key and content) drop out.
     """
     o = open_versions.select(
         F.col("natural_key"), F.col("version_key").alias("_open_vk"), F.col("batch_id").alias("_open_batch")
@@ -142,7 +140,11 @@ def apply_snapshot(open_versions: DataFrame, staged: DataFrame, batch_id: int) -
     s = staged.select(*[c for c in staged.columns if c != "batch_id"]).withColumn("_staged", F.lit(True))
     j = o.join(s, "natural_key", "full_outer")
     changed = F.col("_open_vk").isNull() | F.col("_staged").isNull() | (F.col("_open_vk") != F.col("version_key"))
-    j = j.filter(changed)
+    return j.filter(changed)
+
+
+def split_merge(j: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """``(new_versions, closures)`` of a merge frame for batch ``batch_id``."""
     closures = j.filter(F.col("_open_vk").isNotNull()).select(
         "natural_key", F.col("_open_batch").alias("batch_id"), F.lit(batch_id).cast("long").alias("end_batch_id")
     )
@@ -154,6 +156,17 @@ def apply_snapshot(open_versions: DataFrame, staged: DataFrame, batch_id: int) -
     return new_versions, closures
 
 
+def apply_snapshot(open_versions: DataFrame, staged: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Merge one non-empty staged snapshot into the open versions.
+
+    Returns ``(new_versions, closures)``.  An open version whose key is
+    absent from the snapshot, or present with another content key, closes
+    in this batch; a staged row that is new or changed opens a version.
+    Unchanged rows produce nothing.  One full outer join on the natural key.
+    """
+    return split_merge(merge_frame(open_versions, staged), batch_id)
+
+
 def replay_history(staged: DataFrame) -> DataFrame:
     """The full history of many staged batches in one pass.
 
@@ -265,8 +278,9 @@ class HistoryStore:
         """Apply one batch's staged snapshot; returns False when it was already applied.
 
         The snapshot is written first, so the merge reads it from storage
-        rather than recomputing it; the merge result is persisted once and
-        written as the batch's new versions and closures.  An empty
+        rather than recomputing it; the merge frame is persisted so the one
+        join feeds both the batch's new versions and its closures (a lost
+        executor recomputes it from the written snapshot and history).  An empty
         snapshot changes nothing but still marks the batch done.
         """
         if batch_id in self.applied_batches():
@@ -275,9 +289,11 @@ class HistoryStore:
         staged.write.mode("overwrite").parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
         if not staged.isEmpty():
-            new_versions, closures = apply_snapshot(self.open_versions(batch_id), staged, batch_id)
+            j = merge_frame(self.open_versions(batch_id), staged).persist(StorageLevel.MEMORY_AND_DISK)
+            new_versions, closures = split_merge(j, batch_id)
             new_versions.drop("batch_id").write.mode("overwrite").parquet(f"{self.versions_path}/batch_id={batch_id}")
             closures.drop("end_batch_id").write.mode("overwrite").parquet(f"{self.closures_path}/end_batch_id={batch_id}")
+            j.unpersist()
         if batch_row is None:
             batch_row = self.spark.createDataFrame([(batch_id,)], "batch_id long")
         batch_row.write.mode("append").parquet(self.applied_path)
