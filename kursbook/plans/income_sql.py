@@ -7,12 +7,12 @@ found as the run of consecutive batches that ends in the last batch, and
 the facts follow from there.  Calendar 2016-01-01 to 2025-12-31.
 """
 
-INCOME_CHAIN = r"""
+CHAIN_TEMPLATE = r"""
 WITH docs AS (
   SELECT DISTINCT ON (doc_id) doc_id, batch_id, upper(trim(currency)) AS currency, fetched_at, body,
          regexp_extract(body, '^\s*<\?xml[^>]*\?>\s*<([A-Za-z_][A-Za-z0-9_]*)', 1) AS root
   FROM rate_documents
-  WHERE status = 200 AND body IS NOT NULL
+  WHERE status = 200 AND body IS NOT NULL AND {doc_filter}
 ),
 usable AS (
   SELECT * FROM docs WHERE root <> '' AND suffix(rtrim(body), '</' || root || '>')
@@ -109,6 +109,10 @@ facts AS (
 )
 """
 
+INCOME_CHAIN = CHAIN_TEMPLATE.replace("{doc_filter}", "TRUE")
+# Rates known before batch 6 ran: documents of earlier batches only.
+EARLIER_CHAIN = CHAIN_TEMPLATE.replace("{doc_filter}", "batch_id < 6")
+
 QUARTERLY_INCOME_SQL = INCOME_CHAIN + """
 SELECT taxpayer_id, CAST(date_id // 10000 AS INTEGER) AS year, CAST((date_id // 100 % 100 - 1) // 3 + 1 AS INTEGER) AS quarter,
        CAST(sum(amount_rub) AS DECIMAL(38,4)) AS income_rub
@@ -261,6 +265,113 @@ GROUP BY 1
 """
 
 
+STREAM_RATE_DOCUMENTS_SQL = INCOME_CHAIN + """
+SELECT date_id, day, rate FROM daily
+"""
+
+STREAM_INCOME_BATCHES_SQL = INCOME_CHAIN + """
+SELECT natural_key, batch_id, end_batch_id, version_key FROM history
+"""
+
+TOP_TAXPAYERS_BY_INCOME_SQL = INCOME_CHAIN + r"""
+, yearly AS (
+  SELECT taxpayer_id, CAST(date_id // 10000 AS INTEGER) AS year, CAST(sum(amount_rub) AS DECIMAL(38,4)) AS total_rub
+  FROM facts GROUP BY ALL
+), ranked_years AS (
+  SELECT year, CAST(row_number() OVER (PARTITION BY year ORDER BY total_rub DESC, taxpayer_id) AS INTEGER) AS rank, taxpayer_id, total_rub
+  FROM yearly
+)
+SELECT r.year, r.rank, r.taxpayer_id, trim(regexp_replace(t.full_name, '\s+', ' ', 'g')) AS full_name, r.total_rub
+FROM ranked_years r LEFT JOIN taxpayers t USING (taxpayer_id)
+WHERE r.rank <= 10
+"""
+
+ACCOUNT_INCOME_TOTALS_SQL = INCOME_CHAIN + """
+SELECT b.account_id, CAST(f.date_id // 10000 AS INTEGER) AS year, any_value(upper(trim(a.currency))) AS currency,
+       count(*) AS receipts, CAST(sum(k.income_usd) AS DECIMAL(38,4)) AS income_usd, CAST(sum(f.amount_rub) AS DECIMAL(38,4)) AS income_rub
+FROM facts f
+JOIN keyed k ON k.natural_key = f.natural_key AND k.batch_id = 6
+JOIN income_book b ON b.entry_id = k.entry_id
+LEFT JOIN accounts a ON a.account_id = b.account_id
+WHERE f.kind = 'income'
+GROUP BY b.account_id, CAST(f.date_id // 10000 AS INTEGER)
+"""
+
+RATE_DOCUMENT_ERRORS_SQL = INCOME_CHAIN + r"""
+, all_docs AS (
+  SELECT DISTINCT ON (doc_id) doc_id, batch_id, upper(trim(currency)) AS currency, url, status, fetched_at, body,
+         regexp_extract(body, '^\s*<\?xml[^>]*\?>\s*<([A-Za-z_][A-Za-z0-9_]*)', 1) AS root
+  FROM rate_documents
+), judged AS (
+  SELECT *, CASE WHEN status IS NULL THEN 'no_response'
+                 WHEN status <> 200 THEN 'http_error'
+                 WHEN body IS NULL OR root = '' OR NOT suffix(rtrim(body), '</' || root || '>') THEN 'malformed' END AS reason
+  FROM all_docs
+)
+SELECT j.doc_id, j.batch_id, j.currency, j.url, j.reason,
+       EXISTS (SELECT 1 FROM judged g WHERE g.url = j.url AND g.reason IS NULL AND g.fetched_at > j.fetched_at) AS recovered
+FROM judged j WHERE j.reason IS NOT NULL
+"""
+
+GAPS_CHAIN = EARLIER_CHAIN + """
+, receipt_days AS (
+  SELECT CAST(receipt_date AS DATE) AS d FROM income_book
+  WHERE batch_id = 6 AND CAST(receipt_date AS DATE) BETWEEN DATE '2016-01-01' AND DATE '2025-12-31'
+), wanted AS (
+  SELECT CAST(d AS DATE) AS day
+  FROM range((SELECT min(d) FROM receipt_days), (SELECT max(d) FROM receipt_days) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+), missing AS (
+  SELECT day, CAST(strftime(day, '%Y%m%d') AS INTEGER) AS date_id FROM wanted WHERE day NOT IN (SELECT day FROM daily)
+), islands AS (
+  SELECT CAST(row_number() OVER (ORDER BY min(day)) AS INTEGER) AS island_no, min(day) AS start_day, max(day) AS end_day,
+         CAST(count(*) AS INTEGER) AS days
+  FROM (SELECT day, day - CAST(row_number() OVER (ORDER BY day) AS INTEGER) AS grp FROM missing)
+  GROUP BY grp
+), widened AS (
+  SELECT CAST(date_trunc('month', start_day) AS DATE) AS s, CAST(date_trunc('month', end_day) + INTERVAL 1 MONTH AS DATE) AS e FROM islands
+), flagged AS (
+  SELECT s, e, CASE WHEN max(e) OVER (ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= s THEN 0 ELSE 1 END AS new_period
+  FROM widened
+), periods AS (
+  SELECT min(s) AS period_start, max(e) AS period_end
+  FROM (SELECT s, e, sum(new_period) OVER (ORDER BY s, e ROWS UNBOUNDED PRECEDING) AS grp FROM flagged)
+  GROUP BY grp
+)
+"""
+
+MISSING_RATE_DAYS_SQL = GAPS_CHAIN + """
+SELECT day, date_id FROM missing
+"""
+
+RATE_GAP_ISLANDS_SQL = GAPS_CHAIN + """
+SELECT island_no, start_day, end_day, days FROM islands
+"""
+
+FETCH_MONTH_PERIODS_SQL = GAPS_CHAIN + """
+SELECT period_start, period_end, CAST(strftime(period_start, '%Y%m%d') AS INTEGER) AS date_id_start,
+       CAST(strftime(period_end, '%Y%m%d') AS INTEGER) AS date_id_end
+FROM periods
+"""
+
+RATE_REQUEST_WINDOWS_SQL = GAPS_CHAIN + """
+, today AS (SELECT strptime(CAST(date_id AS VARCHAR), '%Y%m%d')::DATE AS t FROM batches WHERE batch_id = 6),
+w AS (
+  SELECT p.period_start, k.k, CAST(p.period_start + CAST(55 * k.k AS INTEGER) AS DATE) AS date_from, least(p.period_end, (SELECT t FROM today)) AS last_day
+  FROM periods p, LATERAL (SELECT unnest(range(0, CAST((least(p.period_end, (SELECT t FROM today)) - p.period_start) // 55 + 1 AS BIGINT))) AS k) k
+)
+SELECT period_start, CAST(k + 1 AS INTEGER) AS window_no, date_from, least(CAST(date_from + 54 AS DATE), last_day) AS date_to,
+       'https://rates.example.test/api/v2/dynamic?date_from=' || strftime(date_from, '%d.%m.%Y') || '&date_to='
+       || strftime(least(CAST(date_from + 54 AS DATE), last_day), '%d.%m.%Y') || '&cur=USD' AS url
+FROM w
+"""
+
+DAYS_IN_PERIODS_SQL = GAPS_CHAIN + """
+SELECT CAST(d AS DATE) AS day, CAST(strftime(CAST(d AS DATE), '%Y%m%d') AS INTEGER) AS date_id, p.period_start
+FROM periods p, range(p.period_start, p.period_end, INTERVAL 1 DAY) t(d)
+WHERE CAST(d AS DATE) BETWEEN DATE '2016-01-01' AND DATE '2025-12-31'
+"""
+
+
 def income_sql() -> dict[str, str]:
     """Statements keyed by the job whose result they state."""
     return {
@@ -284,4 +395,14 @@ def income_sql() -> dict[str, str]:
         "fx_gain_details": FX_GAIN_DETAILS_SQL,
         "ledger_rate_deviation": LEDGER_RATE_DEVIATION_SQL,
         "full_income_load": QUARTERLY_INCOME_SQL,
+        "stream_rate_documents": STREAM_RATE_DOCUMENTS_SQL,
+        "stream_income_batches": STREAM_INCOME_BATCHES_SQL,
+        "top_taxpayers_by_income": TOP_TAXPAYERS_BY_INCOME_SQL,
+        "account_income_totals": ACCOUNT_INCOME_TOTALS_SQL,
+        "rate_document_errors": RATE_DOCUMENT_ERRORS_SQL,
+        "missing_rate_days": MISSING_RATE_DAYS_SQL,
+        "rate_gap_islands": RATE_GAP_ISLANDS_SQL,
+        "fetch_month_periods": FETCH_MONTH_PERIODS_SQL,
+        "rate_request_windows": RATE_REQUEST_WINDOWS_SQL,
+        "days_in_periods": DAYS_IN_PERIODS_SQL,
     }
