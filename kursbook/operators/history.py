@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -214,11 +213,18 @@ def current_rows(history: DataFrame, as_of_batch: int | None = None) -> DataFram
 class HistoryStore:
     """Type-2 history kept as per-batch folders below ``root``.
 
-    ``versions/batch_id=b`` holds the versions opened by batch b and
-    ``closures/end_batch_id=b`` the versions it closed; neither folder is
-    rewritten once its batch is complete.  ``applied`` records completed
-    batches and is appended last, so a batch that stopped half way is
-    simply run again.
+    For every applied batch b the store writes, once:
+
+    * ``staged/batch_id=b``: the batch's staged snapshot;
+    * ``changes/batch_id=b``: its change set, the staged rows and open
+      versions whose keys changed, side by side (a row with staged values
+      opens a version, a row with an open version closes it);
+    * ``open/batch_id=b``: the versions open after b, so the next batch and
+      the facts read the current state without joining the whole history.
+
+    ``applied`` records completed batches and is appended last, so a batch
+    that stopped half way is simply run again; no folder of a completed
+    batch is ever rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -226,18 +232,13 @@ class HistoryStore:
         self.root = root.rstrip("/")
         self._applied: set[int] | None = None
 
-    @property
-    def versions_path(self) -> str:
-        return f"{self.root}/versions"
-
-    @property
-    def closures_path(self) -> str:
-        return f"{self.root}/closures"
-
     @property
     def applied_path(self) -> str:
         return f"{self.root}/applied"
 
+    def _path(self, kind: str, batch_id: int) -> str:
+        return f"{self.root}/{kind}/batch_id={batch_id}"
+
     def applied_batches(self) -> list[int]:
         """Completed batch ids (read once, then kept up to date by ``apply``)."""
         if self._applied is None:
@@ -248,52 +249,74 @@ class HistoryStore:
                 self._applied = set()
         return sorted(self._applied)
 
-    def _read(self, path: str, schema: T.StructType, part: str, below: int | None) -> DataFrame:
-        names = [d for d in list_dirs(self.spark, path) if d.startswith(part + "=")]
-        if not names:
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{n}" for n in names])
-        return df if below is None else df.filter(F.col(part) < below)
+    def _written(self, kind: str, below: int | None = None) -> list[int]:
+        done = set(self.applied_batches())
+        out = []
+        for name in list_dirs(self.spark, f"{self.root}/{kind}"):
+            if name.startswith("batch_id="):
+                b = int(name.split("=", 1)[1])
+                if b in done and (below is None or b < below):
+                    out.append(b)
+        return sorted(out)
+
+    def changes(self, below: int | None = None) -> DataFrame | None:
+        batches = self._written("changes", below)
+        if not batches:
+            return None
+        base = f"{self.root}/changes"
+        return self.spark.read.option("basePath", base).parquet(*[f"{base}/batch_id={b}" for b in batches])
 
     def versions(self, below: int | None = None) -> DataFrame:
-        return self._read(self.versions_path, VERSION_SCHEMA, "batch_id", below)
+        """Every version opened by a completed batch."""
+        ch = self.changes(below)
+        if ch is None:
+            return self.spark.createDataFrame([], VERSION_SCHEMA)
+        return ch.filter(F.col("_staged")).select(
+            F.col("entry_id").alias("history_id"),
+            *[f.name for f in VERSION_SCHEMA.fields if f.name not in ("history_id", "batch_id")],
+            F.col("batch_id").cast("long").alias("batch_id"),
+        )
 
     def closures(self, below: int | None = None) -> DataFrame:
-        return self._read(self.closures_path, CLOSURE_SCHEMA, "end_batch_id", below)
+        """(natural_key, batch_id, end_batch_id) of every version closed by a completed batch."""
+        ch = self.changes(below)
+        if ch is None:
+            return self.spark.createDataFrame([], CLOSURE_SCHEMA)
+        return ch.filter(F.col("_open_vk").isNotNull()).select(
+            "natural_key", F.col("_open_batch").alias("batch_id"), F.col("batch_id").cast("long").alias("end_batch_id")
+        )
 
     def history(self, below: int | None = None) -> DataFrame:
         """All versions of completed batches, with ``end_batch_id``."""
-        done = self.applied_batches()
-        v = self.versions(below).filter(F.col("batch_id").isin(done))
-        c = self.closures(below).filter(F.col("end_batch_id").isin(done))
-        return v.join(c, ["natural_key", "batch_id"], "left").select(*HISTORY_COLUMNS)
+        return self.versions(below).join(self.closures(below), ["natural_key", "batch_id"], "left").select(*HISTORY_COLUMNS)
 
-    def open_versions(self, below: int) -> DataFrame:
-        done = self.applied_batches()
-        v = self.versions(below).filter(F.col("batch_id").isin(done))
-        c = self.closures(below).filter(F.col("end_batch_id").isin(done))
-        return v.join(c, ["natural_key", "batch_id"], "left_anti")
+    def open_versions(self, below: int | None = None) -> DataFrame:
+        """Versions open after the last completed batch before ``below`` (all batches when None)."""
+        batches = self._written("open", below)
+        if not batches:
+            return self.spark.createDataFrame([], VERSION_SCHEMA)
+        return self.spark.read.schema(VERSION_SCHEMA).parquet(self._path("open", batches[-1]))
 
     def apply(self, staged: DataFrame, batch_id: int, batch_row: DataFrame | None = None) -> bool:
         """Apply one batch's staged snapshot; returns False when it was already applied.
 
         The snapshot is written first, so the merge reads it from storage
-        rather than recomputing it; the merge frame is persisted so the one
-        join feeds both the batch's new versions and its closures (a lost
-        executor recomputes it from the written snapshot and history).  An empty
-        snapshot changes nothing but still marks the batch done.
+        rather than recomputing it.  An empty snapshot changes nothing: no
+        change set is written and the open versions stay those of the
+        previous batch.
         """
         if batch_id in self.applied_batches():
             return False
-        staged_path = f"{self.root}/staged/batch_id={batch_id}"
+        staged_path = self._path("staged", batch_id)
         staged.write.mode("overwrite").parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
         if not staged.isEmpty():
-            j = merge_frame(self.open_versions(batch_id), staged).persist(StorageLevel.MEMORY_AND_DISK)
-            new_versions, closures = split_merge(j, batch_id)
-            new_versions.drop("batch_id").write.mode("overwrite").parquet(f"{self.versions_path}/batch_id={batch_id}")
-            closures.drop("end_batch_id").write.mode("overwrite").parquet(f"{self.closures_path}/end_batch_id={batch_id}")
-            j.unpersist()
+            before = self.open_versions(batch_id)
+            merge_frame(before, staged).write.mode("overwrite").parquet(self._path("changes", batch_id))
+            ch = self.spark.read.parquet(self._path("changes", batch_id))
+            new_versions, closures = split_merge(ch, batch_id)
+            still_open = before.join(closures.select("natural_key"), "natural_key", "left_anti")
+            still_open.unionByName(new_versions.select(*before.columns)).write.mode("overwrite").parquet(self._path("open", batch_id))
         if batch_row is None:
             batch_row = self.spark.createDataFrame([(batch_id,)], "batch_id long")
         batch_row.write.mode("append").parquet(self.applied_path)
@@ -302,4 +325,12 @@ class HistoryStore:
         return True
 
     def staged(self, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/staged/batch_id={batch_id}")
+        return self.spark.read.parquet(self._path("staged", batch_id))
+
+    def opened_closed(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Rows of the versions opened and of those closed by one batch."""
+        if batch_id not in self._written("changes"):
+            empty = self.spark.createDataFrame([], "natural_key string")
+            return empty, empty
+        ch = self.spark.read.parquet(self._path("changes", batch_id))
+        return ch.filter(F.col("_staged")).select("natural_key"), ch.filter(F.col("_open_vk").isNotNull()).select("natural_key")

@@ -69,10 +69,9 @@ class IncomeLoad:
         dropped.write.mode("overwrite").parquet(f"{self.root}/dropped/batch_id={b}")
         self.history.apply(stage_snapshot(rows), b)
 
-        history = self.history.history()
-        facts = self.facts.write(income.build_facts(current_rows(history), daily).select(*income.FACT_COLUMNS))
+        facts = self.facts.write(income.build_facts(self.history.open_versions(), daily).select(*income.FACT_COLUMNS))
 
-        self.audit(b, rows, self.history.staged(b), candidates, facts, history).write.mode("overwrite").parquet(
+        self.audit(b, rows, self.history.staged(b), candidates, facts).write.mode("overwrite").parquet(
             f"{self.root}/audit/batch_id={b}"
         )
         batch_row = read_table(spark, self.data_dir, "batches").filter(F.col("batch_id") == b)
@@ -103,15 +102,16 @@ class IncomeLoad:
         merged.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def audit(self, b: int, rows: DataFrame, staged: DataFrame, candidates: DataFrame, facts: DataFrame, h: DataFrame) -> DataFrame:
+    def audit(self, b: int, rows: DataFrame, staged: DataFrame, candidates: DataFrame, facts: DataFrame) -> DataFrame:
         """Row counts of each load step of batch ``b``, zero counts included."""
         spark = self.spark
+        opened, closed = self.history.opened_closed(b)
         counts = [
             rows.select(F.lit("uploaded").alias("step")),
             staged.select(F.lit("staged").alias("step")),
             spark.read.parquet(f"{self.root}/dropped/batch_id={b}").select(F.lit("dropped").alias("step")),
-            h.filter(F.col("batch_id") == b).select(F.lit("opened").alias("step")),
-            h.filter(F.col("end_batch_id") == b).select(F.lit("closed").alias("step")),
+            opened.select(F.lit("opened").alias("step")),
+            closed.select(F.lit("closed").alias("step")),
             facts.filter(F.col("kind") == "income").select(F.lit("income_facts").alias("step")),
             facts.filter(F.col("kind") == "fx_gain").select(F.lit("gain_facts").alias("step")),
             candidates.filter("valid").select(F.lit("quotes").alias("step")),
@@ -166,7 +166,7 @@ def income_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = rates.daily_rates_from(rates.quotes_from(rates.documents(spark, data_dir)))
     before = store.history()
     staged = stage_snapshot(ledger.ledger(spark, data_dir).filter(F.col("batch_id") == last))
-    new_versions, closures = apply_snapshot(current_rows(before), staged, last)
+    new_versions, closures = apply_snapshot(store.open_versions(), staged, last)
     closed = before.join(closures.withColumnRenamed("end_batch_id", "_end"), ["natural_key", "batch_id"], "left")
     after = closed.withColumn("end_batch_id", F.coalesce("_end", "end_batch_id")).drop("_end").unionByName(
         new_versions.withColumn("end_batch_id", F.lit(None).cast("long")).select(*before.columns)
