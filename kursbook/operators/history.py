@@ -128,11 +128,20 @@ def stage_snapshot(
     )
 
 
-def merge_frame(open_versions: DataFrame, staged: DataFrame) -> DataFrame:
+def merge_frame(open_versions: DataFrame, staged: DataFrame, scope: str = "all") -> DataFrame:
     """Open versions and staged rows side by side on the natural key, changed keys only.
 
     One full outer join; unchanged rows (same key and content) drop out.
+    With ``scope="all"`` any open key missing from the snapshot closes,
+    whatever its date; with ``scope="window"`` only open keys dated within
+    the snapshot's first and last receipt day can close (the two bounds are
+    one small aggregate).
     """
+    if scope == "window":
+        bounds = staged.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi")).first()
+        open_versions = open_versions.filter(F.col("date_id").between(bounds.lo, bounds.hi))
+    elif scope != "all":
+        raise ValueError(f"unknown delete scope {scope!r}")
     o = open_versions.select(
         F.col("natural_key"), F.col("version_key").alias("_open_vk"), F.col("batch_id").alias("_open_batch")
     )
@@ -155,7 +164,7 @@ def split_merge(j: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
     return new_versions, closures
 
 
-def apply_snapshot(open_versions: DataFrame, staged: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+def apply_snapshot(open_versions: DataFrame, staged: DataFrame, batch_id: int, scope: str = "all") -> tuple[DataFrame, DataFrame]:
     """Merge one non-empty staged snapshot into the open versions.
 
     Returns ``(new_versions, closures)``.  An open version whose key is
@@ -163,7 +172,7 @@ def apply_snapshot(open_versions: DataFrame, staged: DataFrame, batch_id: int) -
     in this batch; a staged row that is new or changed opens a version.
     Unchanged rows produce nothing.  One full outer join on the natural key.
     """
-    return split_merge(merge_frame(open_versions, staged), batch_id)
+    return split_merge(merge_frame(open_versions, staged, scope), batch_id)
 
 
 def replay_history(staged: DataFrame) -> DataFrame:
@@ -227,9 +236,10 @@ class HistoryStore:
     batch is ever rewritten.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, scope: str = "all"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.scope = scope
         self._applied: set[int] | None = None
 
     @property
@@ -312,7 +322,7 @@ class HistoryStore:
         staged = self.spark.read.parquet(staged_path)
         if not staged.isEmpty():
             before = self.open_versions(batch_id)
-            merge_frame(before, staged).write.mode("overwrite").parquet(self._path("changes", batch_id))
+            merge_frame(before, staged, self.scope).write.mode("overwrite").parquet(self._path("changes", batch_id))
             ch = self.spark.read.parquet(self._path("changes", batch_id))
             new_versions, closures = split_merge(ch, batch_id)
             still_open = before.join(closures.select("natural_key"), "natural_key", "left_anti")

@@ -109,3 +109,16 @@ def test_top_per_group_matches_a_plain_ranking(spark):
     top = income.top_per_group(df, "year", [F.col("total_rub").desc(), F.col("taxpayer_id").asc()], 3, "taxpayer_id", buckets=4)
     got = sorted((r.year, r.rank, r.taxpayer_id) for r in top.collect())
     assert got == [(y, 1, 11) for y in (2020,)] + [(2020, 2, 4), (2020, 3, 7)] + [(2021, 1, 11), (2021, 2, 4), (2021, 3, 7)]
+
+
+def test_window_scope_keeps_absent_keys_outside_the_snapshot_days(spark):
+    everywhere = HistoryStore(spark, tempfile.mkdtemp(prefix="history-"))
+    window = HistoryStore(spark, tempfile.mkdtemp(prefix="history-"), scope="window")
+    b1 = stage_snapshot(ledger(spark, 1, BATCH1[:7]), START, END)
+    b2 = stage_snapshot(ledger(spark, 2, BATCH1[1:3]), START, END)
+    for store in (everywhere, window):
+        store.apply(b1, 1)
+        store.apply(b2, 2)
+    assert current_rows(everywhere.history()).count() == 2
+    open_days = sorted(r.date_id for r in current_rows(window.history()).collect())
+    assert open_days == [20200105, 20200111, 20200111, 20200331, 20200331, 20200410, 20200411]
