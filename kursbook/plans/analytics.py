@@ -46,13 +46,13 @@ def approx_heavy_taxpayers(spark: SparkSession, data_dir: str, report_share: flo
     """Taxpayers holding more than ``report_share`` of all ledger rows.
 
     Counts per taxpayer are combined map-side (one partial count per
-    taxpayer and partition), so one scan answers it; the row total is a
-    single scalar.  The threshold sits between the 0.5% and 1% shares, and
+    taxpayer and partition), so one scan of the ledger answers it; the
+    counts are checkpointed and the row total is summed from them.  The threshold sits between the 0.5% and 1% shares, and
     the counts are exact, so the error bounds hold with margin.
     """
     rows = ledger.ledger(spark, data_dir).select("taxpayer_id")
-    counts = rows.groupBy("taxpayer_id").agg(F.count("*").alias("estimated_rows"))
-    total = rows.count()
+    counts = rows.groupBy("taxpayer_id").agg(F.count("*").alias("estimated_rows")).checkpoint(eager=True)
+    total = counts.agg(F.sum("estimated_rows")).first()[0] or 0
     return counts.filter(F.col("estimated_rows") > F.lit(report_share * total)).select("taxpayer_id", "estimated_rows")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kursbook.operators.history import HistoryStore, stage_snapshot
 from kursbook.operators.series import fill_forward
@@ -70,9 +71,10 @@ class RateStream:
 class IncomeStream:
     """Versions the ledger as each batch's uploads arrive.
 
-    Arriving rows land per epoch.  A batch is applied once a later batch
-    has started to arrive (uploads come batch after batch) or when the
-    stream is finished, and always after every earlier batch.
+    Arriving rows land per epoch, split by batch, so applying a batch reads
+    only that batch's rows.  A batch is applied once a later batch has
+    started to arrive (uploads come batch after batch) or when the stream
+    is finished, and always after every earlier batch.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -84,24 +86,37 @@ class IncomeStream:
     def landing(self) -> str:
         return f"{self.root}/landing"
 
-    def landed(self) -> DataFrame:
-        names = [d for d in list_dirs(self.spark, self.landing) if d.startswith("epoch=")]
-        if not names:
-            return self.spark.createDataFrame([], SCHEMAS["income_book"])
-        paths = [f"{self.landing}/{n}" for n in names]
-        return self.spark.read.schema(SCHEMAS["income_book"]).parquet(*paths).dropDuplicates(["entry_id"])
+    def _landed_batches(self) -> list[int]:
+        """Batch ids that have landed rows, from the folder names (no scan)."""
+        seen = set()
+        for epoch in list_dirs(self.spark, self.landing):
+            if epoch.startswith("epoch="):
+                for part in list_dirs(self.spark, f"{self.landing}/{epoch}"):
+                    if part.startswith("batch_id="):
+                        seen.add(int(part.split("=", 1)[1]))
+        return sorted(seen)
+
+    def landed(self, batch_id: int) -> DataFrame:
+        """Every landed row of one batch, once (a replayed epoch lands the same rows again)."""
+        paths = [
+            f"{self.landing}/{e}/batch_id={batch_id}"
+            for e in list_dirs(self.spark, self.landing)
+            if e.startswith("epoch=") and f"batch_id={batch_id}" in list_dirs(self.spark, f"{self.landing}/{e}")
+        ]
+        schema = T.StructType([f for f in SCHEMAS["income_book"].fields if f.name != "batch_id"])
+        rows = self.spark.read.schema(schema).parquet(*paths).dropDuplicates(["entry_id"])
+        return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
 
     def apply_ready(self, final: bool = False) -> None:
-        landed = self.landed()
-        seen = sorted(r.batch_id for r in landed.select("batch_id").distinct().collect())
+        seen = self._landed_batches()
         done = set(self.history.applied_batches())
         ready = seen if final else seen[:-1]
         for b in ready:
             if b not in done:
-                self.history.apply(stage_snapshot(landed.filter(F.col("batch_id") == b)), b)
+                self.history.apply(stage_snapshot(self.landed(b)), b)
 
     def process(self, rows: DataFrame, epoch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.landing}/epoch={epoch_id}")
+        rows.write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.landing}/epoch={epoch_id}")
         self.apply_ready()
 
     def run(self, stream: DataFrame) -> DataFrame:
