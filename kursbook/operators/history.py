@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,27 +129,55 @@ def stage_snapshot(
     )
 
 
-def merge_frame(open_versions: DataFrame, staged: DataFrame, scope: str = "all") -> DataFrame:
-    """Open versions and staged rows side by side on the natural key, changed keys only.
+OPEN_PREFIX = "_o_"
+
 
-    One full outer join; unchanged rows (same key and content) drop out.
-    With ``scope="all"`` any open key missing from the snapshot closes,
-    whatever its date; with ``scope="window"`` only open keys dated within
-    the snapshot's first and last receipt day can close (the two bounds are
-    one small aggregate).
+def full_merge(open_versions: DataFrame, staged: DataFrame, scope: str = "all") -> tuple[DataFrame, DataFrame | None]:
+    """Open versions and staged rows side by side on the natural key.
+
+    One full outer join.  Returns the joined rows (the open version's
+    columns prefixed, ``_changed`` set where a version opens or closes) and,
+    for ``scope="window"``, the open versions left outside the snapshot's
+    date range (they can neither match nor close).  With ``scope="all"``
+    any open key missing from the snapshot closes, whatever its date.
     """
+    outside = None
     if scope == "window":
         bounds = staged.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi")).first()
-        open_versions = open_versions.filter(F.col("date_id").between(bounds.lo, bounds.hi))
+        inside = F.col("date_id").between(bounds.lo, bounds.hi)
+        outside = open_versions.filter(~inside)
+        open_versions = open_versions.filter(inside)
     elif scope != "all":
         raise ValueError(f"unknown delete scope {scope!r}")
     o = open_versions.select(
-        F.col("natural_key"), F.col("version_key").alias("_open_vk"), F.col("batch_id").alias("_open_batch")
+        F.col("natural_key"),
+        F.col("version_key").alias("_open_vk"),
+        F.col("batch_id").alias("_open_batch"),
+        *[F.col(f.name).alias(OPEN_PREFIX + f.name) for f in VERSION_SCHEMA.fields if f.name not in ("natural_key", "version_key", "batch_id")],
     )
     s = staged.select(*[c for c in staged.columns if c != "batch_id"]).withColumn("_staged", F.lit(True))
     j = o.join(s, "natural_key", "full_outer")
     changed = F.col("_open_vk").isNull() | F.col("_staged").isNull() | (F.col("_open_vk") != F.col("version_key"))
-    return j.filter(changed)
+    return j.withColumn("_changed", changed), outside
+
+
+def merge_frame(open_versions: DataFrame, staged: DataFrame, scope: str = "all") -> DataFrame:
+    """The change set: joined rows of keys whose version opens or closes."""
+    j, _ = full_merge(open_versions, staged, scope)
+    return j.filter("_changed")
+
+
+def open_after(j: DataFrame, outside: DataFrame | None, batch_id: int) -> DataFrame:
+    """Versions open after the batch: unchanged open versions, new versions, and those outside the window."""
+    kept = j.filter(F.col("_staged") & ~F.col("_changed")).select(
+        *[
+            F.col(f.name) if f.name in ("natural_key", "version_key") else F.col("_open_batch").alias("batch_id") if f.name == "batch_id" else F.col(OPEN_PREFIX + f.name).alias(f.name)
+            for f in VERSION_SCHEMA.fields
+        ]
+    )
+    new_versions, _ = split_merge(j.filter("_changed"), batch_id)
+    out = kept.unionByName(new_versions.select(*kept.columns))
+    return out if outside is None else out.unionByName(outside.select(*kept.columns))
 
 
 def split_merge(j: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
@@ -311,9 +340,11 @@ class HistoryStore:
         """Apply one batch's staged snapshot; returns False when it was already applied.
 
         The snapshot is written first, so the merge reads it from storage
-        rather than recomputing it.  An empty snapshot changes nothing: no
-        change set is written and the open versions stay those of the
-        previous batch.
+        rather than recomputing it.  One full outer join, persisted, gives
+        both the change set and the versions open afterwards (a lost
+        executor recomputes it from the written inputs).  An empty snapshot
+        changes nothing: no change set is written and the open versions stay
+        those of the previous batch.
         """
         if batch_id in self.applied_batches():
             return False
@@ -321,12 +352,11 @@ class HistoryStore:
         staged.write.mode("overwrite").parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
         if not staged.isEmpty():
-            before = self.open_versions(batch_id)
-            merge_frame(before, staged, self.scope).write.mode("overwrite").parquet(self._path("changes", batch_id))
-            ch = self.spark.read.parquet(self._path("changes", batch_id))
-            new_versions, closures = split_merge(ch, batch_id)
-            still_open = before.join(closures.select("natural_key"), "natural_key", "left_anti")
-            still_open.unionByName(new_versions.select(*before.columns)).write.mode("overwrite").parquet(self._path("open", batch_id))
+            j, outside = full_merge(self.open_versions(batch_id), staged, self.scope)
+            j = j.persist(StorageLevel.MEMORY_AND_DISK)
+            j.filter("_changed").write.mode("overwrite").parquet(self._path("changes", batch_id))
+            open_after(j, outside, batch_id).write.mode("overwrite").parquet(self._path("open", batch_id))
+            j.unpersist()
         if batch_row is None:
             batch_row = self.spark.createDataFrame([(batch_id,)], "batch_id long")
         batch_row.write.mode("append").parquet(self.applied_path)
