@@ -5,12 +5,14 @@ element may have any name and holds ``Record`` elements with a ``Date``
 attribute (``dd.MM.yyyy``), a ``Nominal`` child (units quoted) and a
 ``Value`` child written with a decimal comma.  Parsing runs in the JVM
 through ``from_xml`` with an explicit schema, so values stay text until
-they are validated.
+they are validated.  ``Record`` elements below the root's children are
+read with ``xpath``, only in documents that hold more ``Record`` tags
+than the root's children, so flat documents are parsed once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kursbook.sources.tables import RATE
@@ -18,6 +20,11 @@ from kursbook.sources.tables import RATE
 RECORD_SCHEMA = (
     "Record array<struct<_Date: string, Nominal: string, Value: string>>, _corrupt_record string"
 )
+RECORD_TYPE = "array<struct<_Date: string, Nominal: string, Value: string>>"
+# Records nested below the root's children, and those of them with one Date,
+# one Nominal text and one Value text (their three lists line up).
+DEEP_RECORDS = "/*/*//Record"
+COMPLETE_DEEP_RECORDS = DEEP_RECORDS + "[@Date and count(Nominal/text())=1 and count(Value/text())=1]"
 XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
 # Official values: digits, a decimal comma and at most four decimals.
 VALUE_PATTERN = r"^[0-9]+,[0-9]{0,4}$"
@@ -48,6 +55,29 @@ def with_document_state(docs: DataFrame) -> DataFrame:
     return out.withColumn("state", state)
 
 
+def all_records(body: str = "body", parsed: str = "parsed") -> Column:
+    """Every ``Record`` of a usable document, at any depth.
+
+    The root's children come from ``from_xml``; nested ones from three
+    aligned ``xpath`` lists.  A nested record lacking its date, nominal or
+    value text is kept with empty fields so that it is quarantined.
+    """
+    top = F.coalesce(F.col(f"{parsed}.Record"), F.array().cast(RECORD_TYPE))
+    tags = F.size(F.split(F.col(body), r"<Record[\s>/]")) - 1
+    dates = F.expr(f"xpath({body}, '{COMPLETE_DEEP_RECORDS}/@Date')")
+    nominals = F.expr(f"xpath({body}, '{COMPLETE_DEEP_RECORDS}/Nominal/text()')")
+    values = F.expr(f"xpath({body}, '{COMPLETE_DEEP_RECORDS}/Value/text()')")
+    complete = F.transform(
+        dates, lambda d, i: F.struct(d.alias("_Date"), nominals[i].alias("Nominal"), values[i].alias("Value"))
+    )
+    incomplete = F.array_repeat(
+        F.struct(F.lit(None).cast("string").alias("_Date"), F.lit(None).cast("string").alias("Nominal"), F.lit(None).cast("string").alias("Value")),
+        F.expr(f"xpath_int({body}, 'count({DEEP_RECORDS})')") - F.size(dates),
+    )
+    deep = F.when(tags > F.size(top), F.concat(complete, incomplete)).otherwise(F.array().cast(RECORD_TYPE))
+    return F.concat(top, deep.cast(RECORD_TYPE))
+
+
 def quote_candidates(docs: DataFrame) -> DataFrame:
     """Every ``Record`` of a usable document, with its parse verdict.
 
@@ -60,7 +90,7 @@ def quote_candidates(docs: DataFrame) -> DataFrame:
         "doc_id",
         "batch_id",
         "fetched_at",
-        F.posexplode("parsed.Record").alias("record_no", "rec"),
+        F.posexplode(all_records()).alias("record_no", "rec"),
     )
     value_text = F.col("rec.Value")
     rate = F.when(value_text.rlike(VALUE_PATTERN), F.regexp_replace(value_text, ",", ".").try_cast(RATE))

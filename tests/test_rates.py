@@ -44,6 +44,38 @@ def test_shredding_quarantines_bad_documents_and_records(spark):
     assert quotes == {("USD", D(2020, 1, 10)): (Decimal("60.0000"), 1), ("USD", D(2020, 1, 14)): (Decimal("62.6000"), 6)}
 
 
+def test_records_nested_at_any_depth_are_shredded(spark):
+    # Made-up rate documents: records grouped below wrappers, one nested in
+    # another record, one nested record without a value, and a flat one.
+    nested = (
+        '<?xml version="1.0" encoding="windows-1251"?>\n<Rates>'
+        '<Record Date="01.02.2020"><Nominal>1</Nominal><Value>63,1385</Value></Record>'
+        '<Group><Record Date="02.02.2020"><Nominal> 1 </Nominal><Value>63,5</Value></Record>'
+        '<Sub><Record Date="03.02.2020"><Nominal>1</Nominal></Record>'
+        '<Record Date="04.02.2020"><Nominal>10</Nominal><Value>1,5</Value>'
+        '<Record Date="05.02.2020"><Nominal>1</Nominal><Value>2,5</Value></Record></Record></Sub></Group></Rates>'
+    )
+    only_deep = '<Rates><Day><Record Date="06.02.2020"><Nominal>1</Nominal><Value>64,0</Value></Record></Day></Rates>'
+    rows = [
+        (1, 1, "USD", "u1", D(2020, 1, 1), D(2020, 2, 24), TS(2024, 1, 1), 200, nested, None),
+        (2, 1, "USD", "u2", D(2020, 1, 1), D(2020, 2, 24), TS(2024, 1, 1), 200, only_deep, None),
+        doc(3, [("07.02.2020", "1", "65,0000")]),
+    ]
+    docs = docs_df(spark, rows)
+    cands = rate_xml.quote_candidates(docs)
+    assert cands.count() == 7
+    assert cands.filter(~F.col("valid")).count() == 1
+    quotes = {r.quote_date: (r.nominal, r.rate, r.doc_id) for r in quotes_from(docs).collect()}
+    assert quotes == {
+        D(2020, 2, 1): (1, Decimal("63.1385"), 1),
+        D(2020, 2, 2): (1, Decimal("63.5000"), 1),
+        D(2020, 2, 4): (10, Decimal("1.5000"), 1),
+        D(2020, 2, 5): (1, Decimal("2.5000"), 1),
+        D(2020, 2, 6): (1, Decimal("64.0000"), 2),
+        D(2020, 2, 7): (1, Decimal("65.0000"), 3),
+    }
+
+
 GOLDEN_QUOTES = [(D(2020, 1, 10), "60.0000"), (D(2020, 1, 14), "62.5000"), (D(2020, 3, 31), "70.1234"), (D(2020, 4, 2), "68.0000"), (D(2020, 4, 10), "75.0000")]
 
 
