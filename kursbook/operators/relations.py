@@ -12,6 +12,7 @@ are answered by the same few joins.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ class Model:
     tables: dict[str, DataFrame]
     keys: dict[str, str]
     edges: list[Edge] = field(default_factory=list)
+    # Column sets whose non-NULL values are unique within a table.
+    unique: dict[str, list[tuple[str, ...]]] = field(default_factory=dict)
 
     def rows(self, table: str, column: str | None = None) -> DataFrame:
         """(k, ref) of one table: its key and, when given, one referring column."""
@@ -248,6 +251,69 @@ def repoint(model: Model, table: str, mapping: DataFrame, tags: list[str] | None
     return out
 
 
+def repoint_conflicts(model: Model, updates: DataFrame) -> DataFrame:
+    """Moved references that would break a unique column set of their table.
+
+    ``updates`` as returned by ``repoint``.  After every update is applied,
+    a moved row conflicts when another row of its table holds the same
+    values in one of the table's unique sets.  Returns (table_name,
+    column_name, row_key, old_id); duplicates are found by one aggregation
+    per unique set, so a large group is counted map side, never gathered.
+    """
+    parts = []
+    for name, sets in model.unique.items():
+        key = model.keys[name]
+        moved = updates.filter(F.col("table_name") == name)
+        after = apply_changes(Model({name: model.tables[name]}, model.keys, [e for e in model.edges if e.child == name]), updates=moved)[name]
+        for cols in sets:
+            present = after.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+            dup = present.groupBy(*cols).agg(F.count("*").alias("_n")).filter(F.col("_n") > 1).drop("_n")
+            hit = present.join(dup, list(cols), "left_semi").select(F.col(key).alias("row_key"))
+            parts.append(moved.join(hit, "row_key", "left_semi").select("table_name", "column_name", "row_key", "old_id"))
+    if not parts:
+        return updates.select("table_name", "column_name", "row_key", "old_id").limit(0)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
+
+
+def merge(model: Model, table: str, mapping: DataFrame, on_conflict: str = "error") -> DataFrame:
+    """Moves every reference from retired to surviving ids, then deletes the retired rows.
+
+    ``mapping`` has (retired_id, survivor_id).  When a move would break a
+    unique column set, ``on_conflict="error"`` raises and changes nothing;
+    ``"delete"`` deletes, with their dependents, all rows that were to move
+    on that edge from that retired id.  Returns (table_name, row_key,
+    column_name, action, old_id, new_id) with action ``update``, ``delete``
+    or ``set_null``.
+    """
+    if on_conflict not in ("error", "delete"):
+        raise ValueError(f"on_conflict must be 'error' or 'delete', not {on_conflict!r}")
+    updates = _cut(repoint(model, table, mapping.select("retired_id", "survivor_id")))
+    conflicts = repoint_conflicts(model, updates)
+    empty = F.lit(None).cast("string")
+    removed = mapping.select(F.lit(table).alias("table_name"), F.col("retired_id").alias("row_key"), F.lit("delete").alias("action"))
+    removed = removed.join(model.rows(table).withColumnRenamed("k", "row_key"), "row_key", "left_semi")
+    if on_conflict == "error":
+        if not conflicts.isEmpty():
+            raise ValueError("merge would break a unique key; pass on_conflict='delete' to delete the rows that cannot move")
+    else:
+        failed_edges = conflicts.select("table_name", "column_name", "old_id").distinct()
+        failed = updates.join(failed_edges, ["table_name", "column_name", "old_id"], "left_semi")
+        for child in model.unique:
+            targets = failed.filter(F.col("table_name") == child).select(F.col("row_key").alias("target_id"))
+            removed = removed.unionByName(cascade_delete(model, child, targets))
+        removed = _cut(removed.distinct())
+        updates = updates.join(removed.select("table_name", "row_key"), ["table_name", "row_key"], "left_anti")
+    upd = updates.select("table_name", "row_key", "column_name", F.lit("update").alias("action"), "old_id", "new_id")
+    gone = removed.select(
+        "table_name", "row_key", empty.alias("column_name"), "action", F.lit(None).cast("long").alias("old_id"), F.lit(None).cast("long").alias("new_id")
+    )
+    gone = gone.withColumn("old_id", F.when((F.col("table_name") == table) & (F.col("action") == "delete"), F.col("row_key")))
+    return upd.unionByName(gone)
+
+
 def apply_changes(model: Model, deletes: DataFrame | None = None, set_nulls: DataFrame | None = None, updates: DataFrame | None = None) -> dict[str, DataFrame]:
     """New tables with deleted rows removed, references nulled and references moved.
 

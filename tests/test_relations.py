@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from kursbook.operators import relations as rel
@@ -74,3 +75,24 @@ def test_walks_stop_at_cycles_and_broken_links(spark):
     assert (out[4].top_id, out[4].hops, out[4].broken) == (4, 0, True)
     assert (out[5].top_id, out[5].hops, out[5].cyclic) == (6, 1, True)
     assert (out[7].top_id, out[7].hops, out[7].cyclic) == (7, 0, True)
+
+
+def test_merge_raises_or_deletes_children_that_cannot_move(spark):
+    m = graph(spark)
+    # Each customer holds at most one order per order number.
+    orders = spark.createDataFrame([(10, 1, "A"), (11, 1, "B"), (12, 2, "A"), (13, 2, "C")], "id long, customer long, number string")
+    items = spark.createDataFrame([(100, 10), (101, 13)], "id long, order_id long")
+    u = rel.Model({**m.tables, "orders": orders, "item": items}, m.keys, m.edges, unique={"orders": [("customer", "number")]})
+    mapping = spark.createDataFrame([(2, 1)], "retired_id long, survivor_id long")
+    with pytest.raises(ValueError):
+        rel.merge(u, "customer", mapping)
+    out = {(r.table_name, r.row_key, r.action) for r in rel.merge(u, "customer", mapping, on_conflict="delete").collect()}
+    assert out == {("orders", 12, "delete"), ("orders", 13, "delete"), ("item", 101, "delete"), ("customer", 2, "delete")}
+    clean = spark.createDataFrame([(10, 1, "A"), (12, 2, "B")], "id long, customer long, number string")
+    ok = rel.Model({**u.tables, "orders": clean}, u.keys, u.edges, u.unique)
+    out = {(r.table_name, r.row_key, r.action, r.old_id, r.new_id) for r in rel.merge(ok, "customer", mapping).collect()}
+    assert out == {("orders", 12, "update", 2, 1), ("customer", 2, "delete", 2, None)}
+    # A one-column unique set: each customer holds at most one order.
+    single = rel.Model(ok.tables, ok.keys, ok.edges, unique={"orders": [("customer",)]})
+    out = {(r.table_name, r.row_key, r.action) for r in rel.merge(single, "customer", mapping, on_conflict="delete").collect()}
+    assert out == {("orders", 12, "delete"), ("customer", 2, "delete")}
