@@ -92,6 +92,10 @@ def test_merge_raises_or_deletes_children_that_cannot_move(spark):
     ok = rel.Model({**u.tables, "orders": clean}, u.keys, u.edges, u.unique)
     out = {(r.table_name, r.row_key, r.action, r.old_id, r.new_id) for r in rel.merge(ok, "customer", mapping).collect()}
     assert out == {("orders", 12, "update", 2, 1), ("customer", 2, "delete", 2, None)}
+    # NULL order numbers never clash, even when two of them meet under one customer.
+    nulls = spark.createDataFrame([(10, 1, None), (12, 2, None)], "id long, customer long, number string")
+    both_null = rel.Model({**u.tables, "orders": nulls}, u.keys, u.edges, u.unique)
+    assert rel.repoint_conflicts(both_null, rel.repoint(both_null, "customer", mapping)).count() == 0
     # A one-column unique set: each customer holds at most one order.
     single = rel.Model(ok.tables, ok.keys, ok.edges, unique={"orders": [("customer",)]})
     out = {(r.table_name, r.row_key, r.action) for r in rel.merge(single, "customer", mapping, on_conflict="delete").collect()}
