@@ -56,14 +56,20 @@ def test_records_nested_at_any_depth_are_shredded(spark):
         '<Record Date="05.02.2020"><Nominal>1</Nominal><Value>2,5</Value></Record></Record></Sub></Group></Rates>'
     )
     only_deep = '<Rates><Day><Record Date="06.02.2020"><Nominal>1</Nominal><Value>64,0</Value></Record></Day></Rates>'
+    # Record tags inside a comment and a CDATA section are text, not records.
+    commented = (
+        '<Rates><!-- <Record Date="08.02.2020"> --><Note><![CDATA[<Record Date="09.02.2020">]]></Note>'
+        '<Record Date="10.02.2020"><Nominal>1</Nominal><Value>66,0</Value></Record></Rates>'
+    )
     rows = [
         (1, 1, "USD", "u1", D(2020, 1, 1), D(2020, 2, 24), TS(2024, 1, 1), 200, nested, None),
         (2, 1, "USD", "u2", D(2020, 1, 1), D(2020, 2, 24), TS(2024, 1, 1), 200, only_deep, None),
         doc(3, [("07.02.2020", "1", "65,0000")]),
+        (4, 1, "USD", "u4", D(2020, 1, 1), D(2020, 2, 24), TS(2024, 1, 1), 200, commented, None),
     ]
     docs = docs_df(spark, rows)
     cands = rate_xml.quote_candidates(docs)
-    assert cands.count() == 7
+    assert cands.count() == 8
     assert cands.filter(~F.col("valid")).count() == 1
     quotes = {r.quote_date: (r.nominal, r.rate, r.doc_id) for r in quotes_from(docs).collect()}
     assert quotes == {
@@ -73,6 +79,7 @@ def test_records_nested_at_any_depth_are_shredded(spark):
         D(2020, 2, 5): (1, Decimal("2.5000"), 1),
         D(2020, 2, 6): (1, Decimal("64.0000"), 2),
         D(2020, 2, 7): (1, Decimal("65.0000"), 3),
+        D(2020, 2, 10): (1, Decimal("66.0000"), 4),
     }
 
 
