@@ -15,7 +15,8 @@ WITH docs AS (
   WHERE status = 200 AND body IS NOT NULL AND {doc_filter}
 ),
 usable AS (
-  SELECT * FROM docs WHERE root <> '' AND suffix(rtrim(body), '</' || root || '>')
+  SELECT * REPLACE (regexp_replace(body, '(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>', '', 'g') AS body)
+  FROM docs WHERE root <> '' AND suffix(rtrim(body), '</' || root || '>')
 ),
 records AS (
   SELECT doc_id, batch_id, currency, fetched_at, r.rec, r.pos
