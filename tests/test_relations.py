@@ -96,6 +96,9 @@ def test_merge_raises_or_deletes_children_that_cannot_move(spark):
     nulls = spark.createDataFrame([(10, 1, None), (12, 2, None)], "id long, customer long, number string")
     both_null = rel.Model({**u.tables, "orders": nulls}, u.keys, u.edges, u.unique)
     assert rel.repoint_conflicts(both_null, rel.repoint(both_null, "customer", mapping)).count() == 0
+    # Retiring an id that does not exist changes nothing.
+    unknown = spark.createDataFrame([(999, 1)], "retired_id long, survivor_id long")
+    assert rel.merge(ok, "customer", unknown).count() == 0
     # A one-column unique set: each customer holds at most one order.
     single = rel.Model(ok.tables, ok.keys, ok.edges, unique={"orders": [("customer",)]})
     out = {(r.table_name, r.row_key, r.action) for r in rel.merge(single, "customer", mapping, on_conflict="delete").collect()}
