@@ -35,7 +35,7 @@ PAIR = re.compile(
 SENSITIVE = {
     "password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "apikey": 1.0, "token": 0.9, "credential": 0.9,
     "credentials": 0.9, "private": 0.7, "auth": 0.6, "signature": 0.5, "key": 0.5, "salt": 0.5, "access": 0.4, "cert": 0.4,
-}
+}
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
