@@ -18,6 +18,8 @@ Two equivalent ways build the history:
 
 from __future__ import annotations
 
+from collections import Counter
+
 import datetime as dt
 
 from pyspark import StorageLevel
@@ -262,7 +264,7 @@ class HistoryStore:
 
     ``applied`` records completed batches and is appended last, so a batch
     that stopped half way is simply run again; no folder of a completed
-    batch is ever rewritten.
+    batch is rewritten unless the store is rewound to before it.
     """
 
     def __init__(self, spark: SparkSession, root: str, scope: str = "all"):
@@ -275,19 +277,31 @@ class HistoryStore:
     def applied_path(self) -> str:
         return f"{self.root}/applied"
 
+    @property
+    def rewound_path(self) -> str:
+        return f"{self.root}/rewound"
+
     def _path(self, kind: str, batch_id: int) -> str:
         return f"{self.root}/{kind}/batch_id={batch_id}"
 
     def applied_batches(self) -> list[int]:
         """Completed batch ids (read once, then kept up to date by ``apply``)."""
         if self._applied is None:
-            if path_exists(self.spark, self.applied_path):
-                rows = self.spark.read.parquet(self.applied_path).select("batch_id").distinct().collect()
-                self._applied = {r.batch_id for r in rows}
-            else:
-                self._applied = set()
+            times: Counter[int] = Counter()
+            for path, step in ((self.applied_path, 1), (self.rewound_path, -1)):
+                if path_exists(self.spark, path):
+                    for r in self.spark.read.parquet(path).groupBy("batch_id").count().collect():
+                        times[r.batch_id] += step * r["count"]
+            self._applied = {b for b, n in times.items() if n > 0}
         return sorted(self._applied)
 
+    def rewind(self, batch_id: int) -> None:
+        """Forget this batch and all later ones, so that they can be applied again; one append records it."""
+        later = [b for b in self.applied_batches() if b >= batch_id]
+        if later:
+            self.spark.createDataFrame([(b,) for b in later], "batch_id long").coalesce(1).write.mode("append").parquet(self.rewound_path)
+            self._applied -= set(later)
+
     def _written(self, kind: str, below: int | None = None) -> list[int]:
         done = set(self.applied_batches())
         out = []

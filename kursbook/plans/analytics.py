@@ -56,23 +56,21 @@ def approx_heavy_taxpayers(spark: SparkSession, data_dir: str, report_share: flo
     return counts.filter(F.col("estimated_rows") > F.lit(report_share * total)).select("taxpayer_id", "estimated_rows")
 
 
-def rate_gap_forecast(spark: SparkSession, data_dir: str, end: dt.date = CALENDAR_END, history_quotes: int = 250) -> DataFrame:
+def rate_gap_forecast(spark: SparkSession, data_dir: str, end: dt.date = CALENDAR_END) -> DataFrame:
     """Random-walk-with-drift forecast of each currency's rate after its last quote.
 
     Drift and volatility per calendar day are fitted on the log changes of
-    the last ``history_quotes`` quotes; the band is the 90% interval of the
+    all quotes; the band is the 90% interval of the
     log-normal forecast, widening with the square root of the horizon.
     """
     q = rates.quotes_from(rates.documents(spark, data_dir))
     w = Window.partitionBy("currency").orderBy("quote_date")
-    recent = Window.partitionBy("currency").orderBy(F.col("quote_date").desc())
     steps = (
-        q.withColumn("_n", F.row_number().over(recent))
-        .withColumn("prev_rate", F.lag("rate").over(w))
+        q.withColumn("prev_rate", F.lag("rate").over(w))
         .withColumn("gap", F.datediff("quote_date", F.lag("quote_date").over(w)))
         .withColumn("r", F.log(F.col("rate").cast("double") / F.col("prev_rate").cast("double")))
     )
-    train = steps.filter((F.col("_n") <= history_quotes) & F.col("r").isNotNull())
+    train = steps.filter(F.col("r").isNotNull())
     fit = steps.groupBy("currency").agg(F.max("quote_date").alias("last_day"), F.max_by("rate", "quote_date").cast("double").alias("last_rate"))
     moments = train.groupBy("currency").agg(
         F.sum("r").alias("_r"),

@@ -79,12 +79,14 @@ class IncomeLoad:
 
     def land_documents(self, docs: DataFrame, b: int) -> DataFrame:
         """Shreds the documents landed with batch ``b`` once; quarantines what is unusable."""
-        states = rate_xml.with_document_state(rate_xml.distinct_documents(docs))
+        shredded = f"{self.root}/documents/batch_id={b}"
+        rate_xml.with_document_state(rate_xml.distinct_documents(docs)).drop("body").write.mode("overwrite").parquet(shredded)
+        states = self.spark.read.parquet(shredded)
         states.filter(F.col("state") != "usable").select(
             "doc_id", "batch_id", "currency", "url", "status", F.col("state").alias("reason")
         ).write.mode("overwrite").parquet(f"{self.root}/quarantine_documents/batch_id={b}")
         path = f"{self.root}/candidates/batch_id={b}"
-        rate_xml.quote_candidates(docs).write.mode("overwrite").parquet(path)
+        rate_xml.shredded_candidates(states).write.mode("overwrite").parquet(path)
         candidates = self.spark.read.parquet(path)
         candidates.filter(~F.col("valid")).write.mode("overwrite").parquet(f"{self.root}/quarantine_records/batch_id={b}")
         return candidates

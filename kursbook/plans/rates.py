@@ -46,11 +46,12 @@ def daily_rates_from(quotes: DataFrame, currency: str = BASE_CURRENCY, start: dt
 def land_quotes(docs: DataFrame, out_dir: str) -> DataFrame:
     """Shreds documents, writes quarantine and quote tables, returns the quote table."""
     spark = docs.sparkSession
-    states = rate_xml.with_document_state(rate_xml.distinct_documents(docs))
+    rate_xml.with_document_state(rate_xml.distinct_documents(docs)).drop("body").write.mode("overwrite").parquet(f"{out_dir}/documents")
+    states = spark.read.parquet(f"{out_dir}/documents")
     states.filter(F.col("state") != "usable").select("doc_id", "batch_id", "currency", "url", "status", F.col("state").alias("reason")).write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/quarantine_documents")
-    candidates = rate_xml.quote_candidates(docs)
+    candidates = rate_xml.shredded_candidates(states)
     candidates.filter(~F.col("valid")).select(
         "doc_id", "record_no", "currency", "date_text", "nominal_text", "value_text"
     ).write.mode("overwrite").parquet(f"{out_dir}/quarantine_records")
@@ -66,7 +67,7 @@ def parse_rate_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_document_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unusable fetches, and whether a later fetch of the same URL succeeded."""
-    states = rate_xml.with_document_state(rate_xml.distinct_documents(documents(spark, data_dir))).drop("parsed", "body")
+    states = rate_xml.with_document_state(rate_xml.distinct_documents(documents(spark, data_dir))).drop("records", "body")
     last_ok = states.filter(F.col("state") == "usable").groupBy("url").agg(F.max("fetched_at").alias("_last_ok"))
     bad = states.filter(F.col("state") != "usable").join(last_ok, "url", "left")
     return bad.select(

@@ -1,31 +1,28 @@
 """Shredding of landed rate documents into official quotes.
 
 A document is one fetch of a rate request.  Its body is XML whose root
-element may have any name and holds ``Record`` elements with a ``Date``
-attribute (``dd.MM.yyyy``), a ``Nominal`` child (units quoted) and a
-``Value`` child written with a decimal comma.  Parsing runs in the JVM
-through ``from_xml`` with an explicit schema, so values stay text until
-they are validated.  ``Record`` elements below the root's children are
-read with ``xpath``, only in documents that hold more ``Record`` tags
-than the root's children, so flat documents are parsed once.
+element may have any name and holds ``Record`` elements, at any depth, with a
+``Date`` attribute (``dd.MM.yyyy``), a ``Nominal`` child (units quoted) and a
+``Value`` child written with a decimal comma.  Each body is parsed once, by a
+parser that reports text or elements after the root; Spark's XML functions
+accept the first and fail on the second.  Values stay text until they are
+validated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kursbook.sources.tables import RATE
 
-RECORD_SCHEMA = (
-    "Record array<struct<_Date: string, Nominal: string, Value: string>>, _corrupt_record string"
-)
-RECORD_TYPE = "array<struct<_Date: string, Nominal: string, Value: string>>"
-# Records nested below the root's children, and those of them with one Date,
-# one Nominal text and one Value text (their three lists line up).
-DEEP_RECORDS = "/*/*//Record"
-COMPLETE_DEEP_RECORDS = DEEP_RECORDS + "[@Date and count(Nominal/text())=1 and count(Value/text())=1]"
-XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+RECORD_TYPE = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in ("_Date", "Nominal", "Value")]))
+DECLARATION = re.compile(r"^\s*<\?xml[^>]*\?>")
 # Official values: digits, a decimal comma and at most four decimals.
 VALUE_PATTERN = r"^[0-9]+,[0-9]{0,4}$"
 DATE_PATTERN = "dd.MM.yyyy"
@@ -36,61 +33,64 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     return docs.dropDuplicates(["doc_id"])
 
 
+def records_of(body: str | None) -> list[tuple[str | None, str | None, str | None]] | None:
+    """(date, nominal, value) text of every ``Record``, or None if the body is not well-formed XML.
+
+    A record without exactly one nominal or value keeps that field empty.
+    """
+    if body is None:
+        return None
+    try:
+        root = ElementTree.fromstring(DECLARATION.sub("", body))
+    except ElementTree.ParseError:
+        return None
+
+    def only(record: ElementTree.Element, name: str) -> str | None:
+        found = record.findall(name)
+        return (found[0].text or "").strip() if len(found) == 1 else None
+
+    return [((r.get("Date") or "").strip() or None, only(r, "Nominal"), only(r, "Value")) for r in root.iter("Record")]
+
+
+@F.pandas_udf(RECORD_TYPE)
+def shredded(bodies: pd.Series) -> pd.Series:
+    return bodies.map(records_of)
+
+
 def with_document_state(docs: DataFrame) -> DataFrame:
-    """Adds ``parsed`` (the shredded body) and ``state``.
+    """Adds ``records`` (the shredded body) and ``state``.
 
     ``state`` is ``usable``, ``no_response`` (no status), ``http_error``
     (status other than 200) or ``malformed`` (status 200 with a NULL or
     not well-formed body).
     """
-    body = F.regexp_replace(F.col("body"), r"^\s*<\?xml[^>]*\?>", "")
-    parsed = F.when(F.col("status") == 200, F.from_xml(body, RECORD_SCHEMA, XML_OPTIONS))
-    out = docs.withColumn("parsed", parsed)
+    out = docs.withColumn("records", shredded(F.when(F.col("status") == 200, F.col("body"))))
     state = (
         F.when(F.col("status").isNull(), "no_response")
         .when(F.col("status") != 200, "http_error")
-        .when(F.col("body").isNull() | F.col("parsed").isNull() | F.col("parsed._corrupt_record").isNotNull(), "malformed")
+        .when(F.col("records").isNull(), "malformed")
         .otherwise("usable")
     )
     return out.withColumn("state", state)
 
 
-def all_records(body: str = "body", parsed: str = "parsed") -> Column:
-    """Every ``Record`` of a usable document, at any depth.
-
-    The root's children come from ``from_xml``; nested ones from three
-    aligned ``xpath`` lists.  A nested record lacking its date, nominal or
-    value text is kept with empty fields so that it is quarantined.
-    """
-    top = F.coalesce(F.col(f"{parsed}.Record"), F.array().cast(RECORD_TYPE))
-    tags = F.size(F.split(F.col(body), r"<Record[\s>/]")) - 1
-    dates = F.expr(f"xpath({body}, '{COMPLETE_DEEP_RECORDS}/@Date')")
-    nominals = F.expr(f"xpath({body}, '{COMPLETE_DEEP_RECORDS}/Nominal/text()')")
-    values = F.expr(f"xpath({body}, '{COMPLETE_DEEP_RECORDS}/Value/text()')")
-    complete = F.transform(
-        dates, lambda d, i: F.struct(d.alias("_Date"), nominals[i].alias("Nominal"), values[i].alias("Value"))
-    )
-    incomplete = F.array_repeat(
-        F.struct(F.lit(None).cast("string").alias("_Date"), F.lit(None).cast("string").alias("Nominal"), F.lit(None).cast("string").alias("Value")),
-        F.expr(f"xpath_int({body}, 'count({DEEP_RECORDS})')") - F.size(dates),
-    )
-    deep = F.when(tags > F.size(top), F.concat(complete, incomplete)).otherwise(F.array().cast(RECORD_TYPE))
-    return F.concat(top, deep.cast(RECORD_TYPE))
-
-
 def quote_candidates(docs: DataFrame) -> DataFrame:
     """Every ``Record`` of a usable document, with its parse verdict.
 
     Columns: currency, quote_date, nominal, rate, doc_id, batch_id,
     fetched_at, record_no, valid, and the raw date, nominal and value text.
     """
-    usable = with_document_state(distinct_documents(docs)).filter(F.col("state") == "usable")
-    records = usable.select(
+    return shredded_candidates(with_document_state(distinct_documents(docs)))
+
+
+def shredded_candidates(states: DataFrame) -> DataFrame:
+    """``quote_candidates`` of documents whose state is already known."""
+    records = states.filter(F.col("state") == "usable").select(
         F.upper(F.trim("currency")).alias("currency"),
         "doc_id",
         "batch_id",
         "fetched_at",
-        F.posexplode(all_records()).alias("record_no", "rec"),
+        F.posexplode("records").alias("record_no", "rec"),
     )
     value_text = F.col("rec.Value")
     rate = F.when(value_text.rlike(VALUE_PATTERN), F.regexp_replace(value_text, ",", ".").try_cast(RATE))

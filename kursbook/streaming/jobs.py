@@ -65,7 +65,7 @@ class RateStream:
 
     def run(self, stream: DataFrame) -> DataFrame:
         _run(stream, self.process, f"{self.root}/checkpoint")
-        return self.daily.current()
+        return self.daily.current("date_id int, day date, rate decimal(18,4), batch_id long")
 
 
 class IncomeStream:
@@ -74,7 +74,9 @@ class IncomeStream:
     Arriving rows land per epoch, split by batch, so applying a batch reads
     only that batch's rows.  A batch is applied once a later batch has
     started to arrive (uploads come batch after batch) or when the stream
-    is finished, and always after every earlier batch.
+    is drained, and always after every earlier batch.  Rows that arrive for a
+    batch already applied take the history back to before it, and it and all
+    later batches are applied again with them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -117,6 +119,9 @@ class IncomeStream:
 
     def process(self, rows: DataFrame, epoch_id: int) -> None:
         rows.write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.landing}/epoch={epoch_id}")
+        arrived = [int(p.split("=", 1)[1]) for p in list_dirs(self.spark, f"{self.landing}/epoch={epoch_id}") if p.startswith("batch_id=")]
+        if arrived:
+            self.history.rewind(min(arrived))
         self.apply_ready()
 
     def run(self, stream: DataFrame) -> DataFrame:
