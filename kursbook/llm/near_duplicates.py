@@ -147,8 +147,8 @@ def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of the links (a, b): the smallest node it is connected to.
 
     Alternates two steps that hang nodes below the smallest node in their
-    neighbourhood until nothing changes; each step is one grouping and one
-    join, written out.
+    neighbourhood until no root hangs below another node; each step is one
+    grouping and one join, written out.
     """
 
     def hang(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -163,13 +163,11 @@ def components(links: DataFrame) -> DataFrame:
             out = out.unionByName(least.select(F.col("u").alias("a"), F.col("m").alias("b")))
         return out.filter("a <> b").distinct()
 
-    state = None
     while True:
         links = blocks.landed(hang(hang(links, True), False), "components")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
-        state = now
+        roots = links.select(F.col("b").alias("node")).distinct()
+        if links.join(roots, links.a == roots.node, "left_semi").isEmpty():
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots.withColumn("root", F.col("node")))
 
 
 def group_near_duplicates(docs: DataFrame, least: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

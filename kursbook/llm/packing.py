@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from kursbook.llm import blocks
 from kursbook.llm.tokens import WordIds, word_tokenizer
@@ -116,7 +115,6 @@ def pack_documents(
     the folder that TOKENIZER_DIR names.  Other columns are not read.
     """
     content = word_tokenizer(tokenizer)
-    dtype = "<u2" if Tokenizer.from_str(content).get_vocab_size() <= 1 << 16 else "<u4"
     shared = docs.sparkSession.sparkContext.broadcast(content)
     end = np.array([end_id], "<u4").tobytes()
 
@@ -129,10 +127,12 @@ def pack_documents(
                 ids = np.frombuffer(b"".join(coded), "<u4")
                 lengths = np.array([len(c) // 4 for c in coded])
                 ends = np.cumsum(lengths)
-                narrow = ids.astype(dtype)
+                width = 2 if ids.max() < 1 << 16 else 4
+                narrow = ids.astype(f"<u{width}")
                 packed = [narrow[b - n : b].tobytes() for b, n in zip(ends, lengths)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(coded)), pa.array(curve_keys(ids, lengths)), pa.array(packed, pa.binary())], ["doc_id", "key", "ids"]
+                    [batch.column(0).slice(row, len(coded)), pa.array(curve_keys(ids, lengths)), pa.array(packed, pa.binary()), pa.array([width] * len(coded), pa.int32())],
+                    ["doc_id", "key", "ids", "width"],
                 )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,13 +147,14 @@ def pack_documents(
         for batch in batches:
             for k in range(0, batch.num_rows, 1000):
                 part = batch.slice(k, 1000)
-                yield table([piece for doc, ids in zip(part.column(0).to_pylist(), part.column(1)) for piece in packer.add(doc, np.frombuffer(ids.as_buffer(), dtype))])
+                rows = zip(part.column(0).to_pylist(), part.column(1), part.column(2).to_pylist())
+                yield table([piece for doc, ids, width in rows for piece in packer.add(doc, np.frombuffer(ids.as_buffer(), f"<u{width}"))])
         yield table(list(packer.finish()))
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    coded = blocks.landed(rows.mapInArrow(encode, "doc_id long, key long, ids binary"), "token-ids")
+    coded = blocks.landed(rows.mapInArrow(encode, "doc_id long, key long, ids binary, width int"), "token-ids")
     order = ["key", "doc_id"]
-    return coded.repartitionByRange(blocks.shard_count(docs), *order).sortWithinPartitions(*order).select("doc_id", "ids").mapInArrow(pack, PIECES)
+    return coded.repartitionByRange(blocks.shard_count(docs), *order).sortWithinPartitions(*order).select("doc_id", "ids", "width").mapInArrow(pack, PIECES)
 
 
 def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
