@@ -219,7 +219,7 @@ class KeySet:
         return self.slots[self._slot(keys)]
 
 
-def chunks(texts: pa.ChunkedArray, most: int = 1 << 22):
+def chunks(texts: pa.ChunkedArray, most: int = 1 << 20):
     """(first row, bytes of whole texts, their offsets) in runs of about ``most`` bytes; null texts are empty."""
     row = 0
     for part in texts.fill_null("").cast(pa.large_binary()).chunks:

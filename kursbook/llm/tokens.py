@@ -13,7 +13,7 @@ from array import array
 from tokenizers import Tokenizer
 
 #: Words kept by one worker before it starts afresh.
-MOST_WORDS = 800_000
+MOST_WORDS = 400_000
 #: Byte-level vocabularies write bytes without a printable Latin-1 character as the characters from 256 on.
 _UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b <= 255)]
 BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(_UNPRINTED)}
