@@ -11,7 +11,8 @@ are answered by the same few joins.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Collection
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -45,6 +46,10 @@ class Model:
             cols.append(F.col(column).alias("ref"))
         return df.select(*cols)
 
+    def without(self, exclude: Collection[str]) -> Model:
+        """The model without references out of the excluded tables, so operations leave those untouched."""
+        return replace(self, edges=[e for e in self.edges if e.child not in exclude]) if exclude else self
+
     def edges_into(self, parent: str) -> list[Edge]:
         return [e for e in self.edges if e.parent == parent]
 
@@ -114,13 +119,16 @@ def _existing(model: Model, table: str, ids: DataFrame, tags: list[str], id_col:
     return ids.join(keys, id_col, "left_semi")
 
 
-def cascade_delete(model: Model, table: str, targets: DataFrame, tags: list[str] | None = None, id_col: str = "target_id") -> DataFrame:
+def cascade_delete(
+    model: Model, table: str, targets: DataFrame, tags: list[str] | None = None, id_col: str = "target_id", exclude: Collection[str] = ()
+) -> DataFrame:
     """Rows deleted with the targets, transitively over cascading edges, and rows whose reference becomes NULL.
 
     Returns (tags..., table_name, row_key, action) with action ``delete``
-    or ``set_null``.  Unknown targets affect nothing.
+    or ``set_null``.  Unknown targets affect nothing, and rows of tables in
+    ``exclude`` stay as they are.
     """
-    tags = tags or []
+    tags, model = tags or [], model.without(exclude)
     roots = _existing(model, table, targets.select(*tags, id_col).distinct(), tags, id_col)
     roots = roots.select(*tags, F.lit(table).alias("table_name"), F.col(id_col).alias("k"))
     cascading = [e for e in model.edges if e.on_delete == CASCADE]
@@ -140,8 +148,12 @@ def cascade_delete(model: Model, table: str, targets: DataFrame, tags: list[str]
     return out.select(*tags, "table_name", F.col("k").alias("row_key"), "action")
 
 
-def bulk_delete(model: Model, table: str, targets: DataFrame, id_col: str = "target_id") -> DataFrame:
-    """The existing targets and their direct children only; direct set-null references become NULL."""
+def bulk_delete(model: Model, table: str, targets: DataFrame, id_col: str = "target_id", exclude: Collection[str] = ()) -> DataFrame:
+    """The existing targets and their direct children only; direct set-null references become NULL.
+
+    Rows of tables in ``exclude`` stay as they are.
+    """
+    model = model.without(exclude)
     ids = targets.select(F.col(id_col).alias("ref")).filter(F.col("ref").isNotNull()).distinct()
     gone = _existing(model, table, ids.withColumnRenamed("ref", id_col), [], id_col).select(
         F.lit(table).alias("table_name"), F.col(id_col).alias("k")
@@ -224,13 +236,14 @@ def resolve_chains(mappings: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def repoint(model: Model, table: str, mapping: DataFrame, tags: list[str] | None = None) -> DataFrame:
+def repoint(model: Model, table: str, mapping: DataFrame, tags: list[str] | None = None, exclude: Collection[str] = ()) -> DataFrame:
     """Every direct reference to a retired id, with the survivor it moves to.
 
     ``mapping`` has (tags..., retired_id, survivor_id).  Returns
-    (tags..., table_name, column_name, row_key, old_id, new_id).
+    (tags..., table_name, column_name, row_key, old_id, new_id).  References
+    in tables of ``exclude`` do not move.
     """
-    tags = tags or []
+    tags, model = tags or [], model.without(exclude)
     m = mapping.select(*tags, F.col("retired_id").alias("ref"), "survivor_id")
     parts = []
     for e in model.edges_into(table):
@@ -245,10 +258,9 @@ def repoint(model: Model, table: str, mapping: DataFrame, tags: list[str] | None
                 F.col("survivor_id").alias("new_id"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if not parts:
+        return m.select(*tags, *(F.lit("").alias(c) for c in ("table_name", "column_name")), *(F.col("ref").alias(c) for c in ("row_key", "old_id")), F.col("survivor_id").alias("new_id")).limit(0)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def repoint_conflicts(model: Model, updates: DataFrame) -> DataFrame:
@@ -345,12 +357,9 @@ def orphans(model: Model) -> DataFrame:
     for e in model.edges:
         refs = model.rows(e.child, e.column).filter(F.col("ref").isNotNull())
         parent = model.rows(e.parent).withColumnRenamed("k", "ref")
-        missing = refs.join(parent, "ref", "left_anti")
-        parts.append(
-            missing.groupBy(F.col("ref").alias("missing_id")).agg(F.count("*").alias("rows")).select(
-                F.lit(e.child).alias("table_name"), F.lit(e.column).alias("column_name"), "missing_id", "rows"
-            )
-        )
+        # Counted before the join, so a frequent reference is one row there.
+        missing = refs.groupBy("ref").agg(F.count("*").alias("rows")).join(parent, "ref", "left_anti")
+        parts.append(missing.select(F.lit(e.child).alias("table_name"), F.lit(e.column).alias("column_name"), F.col("ref").alias("missing_id"), "rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

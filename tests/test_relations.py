@@ -44,6 +44,16 @@ def test_bulk_delete_leaves_grandchildren(spark):
     assert out == {("customer", 1, "delete"), ("orders", 10, "delete"), ("orders", 11, "delete"), ("customer", 2, "set_null")}
 
 
+def test_excluded_tables_stay_untouched(spark):
+    m = graph(spark)
+    out = {(r.table_name, r.row_key, r.action) for r in rel.cascade_delete(m, "customer", ids(spark, 1), exclude={"orders"}).collect()}
+    assert out == {("customer", 1, "delete"), ("customer", 2, "set_null")}
+    assert {r.table_name for r in rel.bulk_delete(m, "customer", ids(spark, 1), exclude={"customer"}).collect()} == {"customer", "orders"}
+    mapping = spark.createDataFrame([(1, 2)], "retired_id long, survivor_id long")
+    assert {r.table_name for r in rel.repoint(m, "customer", mapping, exclude={"customer"}).collect()} == {"orders"}
+    assert rel.repoint(m, "customer", mapping, exclude={"customer", "orders"}).count() == 0
+
+
 def test_repoint_and_merge(spark):
     m = graph(spark)
     mapping = spark.createDataFrame([(1, 2)], "retired_id long, survivor_id long")
