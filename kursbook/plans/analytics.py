@@ -8,12 +8,13 @@ small sketch per group and partition, never the group's rows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kursbook.functions.dates import CALENDAR_END, in_calendar
-from kursbook.functions.text import name_key, normalized_tax_number
+from kursbook.functions.text import name_key, normalized_tax_number, one_letter_less, spelling_key
 from kursbook.operators import income as income_ops
 from kursbook.plans import income, ledger, rates
 from kursbook.sources.tables import read_table
@@ -96,7 +97,7 @@ def receipt_anomaly_scores(spark: SparkSession, data_dir: str, batch: int = ledg
     """Unsupervised score in [0, 1] of how unusual each receipt is for its taxpayer.
 
     Combines a robust z-score of the log amount against the taxpayer's
-    median and median absolute deviation with flags for defects (missing
+    median and interquartile range with flags for defects (missing
     or non-positive amount, missing or implausible dates, a sale before
     the receipt or above the income).  Equal rows of one taxpayer get
     equal scores, since the score depends only on the row and the
@@ -105,11 +106,10 @@ def receipt_anomaly_scores(spark: SparkSession, data_dir: str, batch: int = ledg
     rows = ledger.ledger(spark, data_dir).filter(F.col("batch_id") == batch)
     x = F.log1p(F.greatest(F.col("income_usd").cast("double"), F.lit(0.0)))
     rows = rows.withColumn("_x", x)
-    med = rows.groupBy("taxpayer_id").agg(F.percentile_approx("_x", 0.5, QUANTILE_ACCURACY).alias("_med"))
-    rows = rows.join(med, "taxpayer_id", "left")
-    mad = rows.groupBy("taxpayer_id").agg(F.percentile_approx(F.abs(F.col("_x") - F.col("_med")), 0.5, QUANTILE_ACCURACY).alias("_mad"))
-    rows = rows.join(mad, "taxpayer_id", "left")
-    z = F.abs(F.col("_x") - F.col("_med")) / (F.lit(1.4826) * F.col("_mad") + F.lit(1e-6))
+    quartiles = rows.groupBy("taxpayer_id").agg(F.percentile_approx("_x", [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("_q"))
+    rows = rows.join(quartiles, "taxpayer_id", "left")
+    # The interquartile range of a normal distribution is 1.349 standard deviations.
+    z = F.abs(F.col("_x") - F.col("_q")[1]) / ((F.col("_q")[2] - F.col("_q")[0]) / F.lit(1.349) + F.lit(1e-6))
     day = F.to_date("receipt_date")
     flags = (
         F.when(F.col("income_usd").isNull() | (F.col("income_usd") <= 0), 1.0).otherwise(0.0)
@@ -122,27 +122,39 @@ def receipt_anomaly_scores(spark: SparkSession, data_dir: str, batch: int = ledg
     return rows.select("entry_id", "taxpayer_id", (F.lit(1.0) - F.exp(-strength)).alias("score"))
 
 
+def similar_spellings(taxpayers: DataFrame, min_letters: int = 8) -> DataFrame:
+    """Pairs of the first records of two spellings that are equal once each has lost at most one letter."""
+    spellings = taxpayers.filter(F.char_length("spelling") >= min_letters).groupBy("spelling").agg(F.min("taxpayer_id").alias("taxpayer_id_b"))
+    variants = spellings.select("taxpayer_id_b", F.explode(one_letter_less(F.col("spelling"))).alias("variant")).select("taxpayer_id_b", F.xxhash64("variant").alias("variant"))
+    first = variants.groupBy("variant").agg(F.min("taxpayer_id_b").alias("taxpayer_id_a"), F.count("*").alias("_n")).filter("_n > 1")
+    pairs = variants.join(first, "variant").filter("taxpayer_id_a <> taxpayer_id_b")
+    return pairs.select("taxpayer_id_a", "taxpayer_id_b", F.lit("similar_spelling").alias("reason")).distinct()
+
+
 def taxpayer_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of taxpayer records likely naming the same person.
 
-    Records are blocked on three keys: the normalised name (NFC, case,
-    spaces), the name's tokens in sorted order, and the normalised tax
-    number.  Within a block each record is paired with the block's
-    smallest id only, so output stays linear in the block size.  Each pair
-    carries the keys it matched on and a name similarity in [0, 1].
+    Records are blocked on four keys: the normalised name (NFC, case,
+    spaces), the name's tokens in sorted order, its spelling in Latin
+    letters, and the normalised tax number.  Within a block each record is
+    paired with the block's smallest id only, so output stays linear in the
+    block size.  Spellings of eight letters or more that differ in a letter or
+    two are paired as well, once for each spelling and not for each record.
+    Each pair carries the keys it matched on and a name similarity in [0, 1].
     """
     tp = read_table(spark, data_dir, "taxpayers").select(
         "taxpayer_id", "full_name", name_key(F.col("full_name")).alias("name"), normalized_tax_number(F.col("tax_number")).alias("tax")
     )
     tp = tp.withColumn("tokens", F.array_join(F.array_sort(F.split("name", " ")), " "))
-    keys = [("name", "same_name"), ("tokens", "same_tokens"), ("tax", "same_tax_number")]
-    parts = []
+    tp = tp.withColumn("spelling", spelling_key(F.col("name")))
+    keys = [("name", "same_name"), ("tokens", "same_tokens"), ("spelling", "same_spelling"), ("tax", "same_tax_number")]
+    parts = [similar_spellings(tp)]
     for col, label in keys:
         blocks = tp.filter(F.col(col).isNotNull() & (F.col(col) != ""))
         rep = blocks.groupBy(col).agg(F.min("taxpayer_id").alias("taxpayer_id_a"), F.count("*").alias("_n")).filter("_n > 1")
         pairs = blocks.join(rep, col).filter(F.col("taxpayer_id") != F.col("taxpayer_id_a"))
         parts.append(pairs.select("taxpayer_id_a", F.col("taxpayer_id").alias("taxpayer_id_b"), F.lit(label).alias("reason")))
-    pairs = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    pairs = reduce(DataFrame.unionByName, parts)
     pairs = pairs.groupBy("taxpayer_id_a", "taxpayer_id_b").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
     a = tp.select(F.col("taxpayer_id").alias("taxpayer_id_a"), F.col("name").alias("name_a"), F.col("full_name").alias("full_name_a"))
     b = tp.select(F.col("taxpayer_id").alias("taxpayer_id_b"), F.col("name").alias("name_b"), F.col("full_name").alias("full_name_b"))
@@ -155,26 +167,37 @@ def taxpayer_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def income_forecast(spark: SparkSession, data_dir: str, quarters_ahead: int = 4) -> DataFrame:
     """Linear-trend forecast of each taxpayer's quarterly rouble income.
 
-    Fitted per taxpayer on its quarterly totals (least squares over the
-    quarter index); with a single quarter the forecast is that quarter's
-    value.  Forecasts never go below zero.
+    All taxpayers are forecast for the same quarters, those after the last
+    one with any income.  The trend is a least-squares line over all quarters
+    from the taxpayer's first income on, quarters without income counting as
+    zero; with a single quarter the forecast is that quarter's value.
+    Forecasts never go below zero.
     """
     q = income_ops.quarterly_income(income.facts(spark, data_dir))
-    q = q.withColumn("t", (F.col("year") * 4 + F.col("quarter") - 1).cast("double")).withColumn("y", F.col("income_rub").cast("double"))
-    fit = q.groupBy("taxpayer_id").agg(
-        F.regr_slope("y", "t").alias("slope"),
-        F.regr_intercept("y", "t").alias("intercept"),
-        F.avg("y").alias("mean"),
-        F.max("t").alias("last_t"),
-        F.count("*").alias("history_quarters"),
+    q = q.select("taxpayer_id", (F.col("year") * 4 + F.col("quarter") - 1).alias("t"), F.col("income_rub").cast("double").alias("y")).checkpoint(eager=True)
+    last = q.agg(F.max("t")).first()[0] or 0
+    return trend_forecast(q, last, quarters_ahead)
+
+
+def trend_forecast(history: DataFrame, last: int, quarters_ahead: int) -> DataFrame:
+    """Forecasts for the quarters after ``last`` from (taxpayer_id, t, y); quarters are counted as year * 4 + quarter - 1."""
+    sums = history.groupBy("taxpayer_id").agg(
+        (F.lit(last) - F.min("t") + 1).cast("double").alias("n"),
+        F.sum("y").alias("sy"),
+        F.sum((F.col("t") - last) * F.col("y")).alias("sty"),
+        F.count("*").cast("int").alias("history_quarters"),
     )
+    # Quarters are numbered from 1 - n to 0, so their sums need no rows.
+    n = F.col("n")
+    st, stt = -n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
+    slope = F.when(n > 1, (n * F.col("sty") - st * F.col("sy")) / F.when(n > 1, n * stt - st * st)).otherwise(0.0)
+    fit = sums.withColumn("slope", slope).withColumn("level", (F.col("sy") - F.col("slope") * st) / n)
     ahead = fit.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(quarters_ahead))))
-    t = F.col("last_t") + F.col("h")
-    value = F.when(F.col("slope").isNotNull(), F.col("intercept") + F.col("slope") * t).otherwise(F.col("mean"))
+    t = F.lit(last) + F.col("h")
     return ahead.select(
         "taxpayer_id",
         F.floor(t / 4).cast("int").alias("year"),
         (t % 4 + 1).cast("int").alias("quarter"),
-        F.greatest(value, F.lit(0.0)).alias("forecast_rub"),
-        F.col("history_quarters").cast("int").alias("history_quarters"),
+        F.greatest(F.col("level") + F.col("slope") * F.col("h"), F.lit(0.0)).alias("forecast_rub"),
+        "history_quarters",
     )

@@ -79,11 +79,41 @@ def test_name_matching_pairs_each_shared_tax_number(spark, odd_dir):
     assert all(a < b for a, b in pairs)
 
 
-def test_income_forecast_covers_the_next_four_quarters(spark, sf_small):
+def test_income_forecast_covers_the_next_four_quarters_for_everyone(spark, sf_small):
     out = analytics.income_forecast(spark, sf_small)
     quarterly = income.quarterly_income(spark, sf_small)
     assert out.count() == 4 * quarterly.select("taxpayer_id").distinct().count()
     assert out.filter(F.col("forecast_rub") < 0).count() == 0
+    last = max(r.year * 4 + r.quarter for r in quarterly.select("year", "quarter").distinct().collect())
+    assert {r.year * 4 + r.quarter for r in out.select("year", "quarter").distinct().collect()} == {last + h for h in range(1, 5)}
+
+
+def test_trend_counts_quarters_without_income_as_zero(spark):
+    # Taxpayer 1 earns 10, 20, 30; taxpayer 2 stopped after one quarter; taxpayer 3 has just begun.
+    history = spark.createDataFrame([(1, 8098, 10.0), (1, 8099, 20.0), (1, 8100, 30.0), (2, 8099, 8.0), (3, 8100, 5.0)], "taxpayer_id long, t int, y double")
+    out = {(r.taxpayer_id, r.year, r.quarter): r.forecast_rub for r in analytics.trend_forecast(history, 8100, 2).collect()}
+    expected = {(1, 2025, 2): 40.0, (1, 2025, 3): 50.0, (2, 2025, 2): 0.0, (2, 2025, 3): 0.0, (3, 2025, 2): 5.0, (3, 2025, 3): 5.0}
+    assert set(out) == set(expected) and all(abs(out[k] - v) < 1e-9 for k, v in expected.items())
+
+
+def test_outliers_score_above_ordinary_receipts(spark, tmp_path):
+    day = "timestamp_ntz'2024-03-0{}'"
+    rows = spark.range(1, 41).selectExpr(
+        "id AS entry_id", "6L AS batch_id", "7L AS taxpayer_id", f"{day.format(1)} AS receipt_date", "CAST(IF(id = 40, 90000, 100 + id) AS decimal(19,4)) AS income_usd",
+        "CAST(NULL AS timestamp_ntz) AS exchange_date", "CAST(NULL AS decimal(19,4)) AS exchange_value", "CAST(NULL AS decimal(18,4)) AS exchange_rate",
+    )
+    rows.write.parquet(str(tmp_path / "income_book.parquet"))
+    scores = {r.entry_id: r.score for r in analytics.receipt_anomaly_scores(spark, str(tmp_path)).collect()}
+    assert scores[40] > 0.99 and max(s for i, s in scores.items() if i < 40) < 0.6
+
+
+def test_names_match_despite_spelling_and_script(spark, tmp_path):
+    # Names are made up for the test.
+    names = ["Петров Алексей Юрьевич", "Petrov Aleksei Yurevich", "Петров Алексей Юрьвич", "Сидорова Мария Олеговна", "Сидороав Мария Олеговна", "Громов Олег", None, ""]
+    rows = spark.createDataFrame([(i, n, f"{i:012d}") for i, n in enumerate(names, 1)], "taxpayer_id long, full_name string, tax_number string")
+    rows.write.parquet(str(tmp_path / "taxpayers.parquet"))
+    pairs = {(r.taxpayer_id_a, r.taxpayer_id_b) for r in analytics.taxpayer_name_matching(spark, str(tmp_path)).collect()}
+    assert pairs == {(1, 2), (1, 3), (4, 5)}
 
 
 def test_load_audit_counts_agree_with_the_change_log(spark, sf_small):
