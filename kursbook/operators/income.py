@@ -88,6 +88,52 @@ def quarterly_income(facts: DataFrame) -> DataFrame:
     ).agg(exact_sum("amount_rub").alias("income_rub"))
 
 
+def quarters_by_sale_day(facts: DataFrame) -> DataFrame:
+    """Quarterly sums with gains booked on the sale day, beside those booked on the receipt day.
+
+    ``facts`` carries the ``exchange_date_id`` of the version behind each fact.
+    Facts are summed per pair of quarters first, so only those sums are
+    booked twice.
+    """
+    sale_day = F.when(F.col("kind") == "fx_gain", F.col("exchange_date_id")).otherwise(F.col("date_id"))
+
+    def quarter(day: Column | str) -> Column:
+        return F.struct(key_year(day).alias("year"), key_quarter(day).alias("quarter"))
+
+    sums = facts.groupBy("taxpayer_id", quarter("date_id").alias("by_receipt"), quarter(sale_day).alias("by_sale")).agg(exact_sum("amount_rub").alias("rub"))
+    zero = F.lit(0).cast("decimal(38,4)")
+    booked = F.array(
+        F.struct(F.col("by_sale").alias("q"), F.col("rub").alias("sale_day_rub"), zero.alias("receipt_day_rub")),
+        F.struct(F.col("by_receipt").alias("q"), zero.alias("sale_day_rub"), F.col("rub").alias("receipt_day_rub")),
+    )
+    out = sums.select("taxpayer_id", F.inline(booked)).groupBy("taxpayer_id", F.col("q.year").alias("year"), F.col("q.quarter").alias("quarter"))
+    out = out.agg(exact_sum("sale_day_rub").alias("sale_day_rub"), exact_sum("receipt_day_rub").alias("receipt_day_rub"))
+    return out.withColumn("difference_rub", (F.col("sale_day_rub") - F.col("receipt_day_rub")).cast("decimal(38,4)"))
+
+
+def restatements(version_facts: DataFrame, first_batch: int) -> DataFrame:
+    """Quarterly income before and after each batch, wherever a batch after the first changed it.
+
+    ``version_facts`` holds the facts of all versions, closed ones too, with
+    their ``end_batch_id``.  A version adds its facts in the batch that opens it
+    and takes them back in the batch that closes it; running totals over the
+    few batches of a quarter give the income after each.
+    """
+    events = F.array(
+        F.struct(F.col("batch_id").alias("batch_id"), F.col("amount_rub").alias("rub"), F.lit(1).alias("n")),
+        F.struct(F.col("end_batch_id").alias("batch_id"), (-F.col("amount_rub")).cast(MONEY).alias("rub"), F.lit(-1).alias("n")),
+    )
+    by_quarter = version_facts.select("taxpayer_id", key_year("date_id").alias("year"), key_quarter("date_id").alias("quarter"), F.inline(events))
+    quarter = ["taxpayer_id", "year", "quarter"]
+    changes = by_quarter.filter(F.col("batch_id").isNotNull()).groupBy(*quarter, "batch_id").agg(exact_sum("rub").alias("rub"), F.sum("n").alias("n"))
+    until = Window.partitionBy(*quarter).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    totals = changes.withColumn("total", F.sum("rub").over(until).cast("decimal(38,4)")).withColumn("facts", F.sum("n").over(until))
+    before = F.when(F.col("facts") > F.col("n"), (F.col("total") - F.col("rub")).cast("decimal(38,4)"))
+    after = F.when(F.col("facts") > 0, F.col("total"))
+    out = totals.select("batch_id", *quarter, before.alias("before_rub"), after.alias("after_rub"), F.col("rub").alias("change_rub"))
+    return out.filter((F.col("batch_id") > first_batch) & ~F.col("before_rub").eqNullSafe(F.col("after_rub")))
+
+
 def yearly_income(facts: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("decimal(38,4)")
     income = F.when(F.col("kind") == "income", F.col("amount_rub"))

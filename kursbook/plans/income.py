@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kursbook.functions.dates import key_year
 from kursbook.functions.text import collapse_spaces
 from kursbook.operators import income
-from kursbook.operators.history import current_rows
+from kursbook.operators.history import current_rows, stage_snapshot
 from kursbook.plans import ledger, rates
 from kursbook.session import new_state_dir
 from kursbook.sources.tables import read_table
@@ -37,6 +37,18 @@ def quarterly_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return income.quarterly_income(facts(spark, data_dir))
 
 
+def quarterly_income_by_sale_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly income with exchange gains in the quarter of the sale, to compare with the declaration's rule."""
+    return income.quarters_by_sale_day(income.build_facts(open_versions(spark, data_dir), usd_rates(spark, data_dir), keep=["exchange_date_id"]))
+
+
+def quarterly_income_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarters whose income an upload changed, so that declarations already filed can be amended."""
+    first_batch = ledger.ledger(spark, data_dir).agg(F.min("batch_id")).first()[0]
+    version_facts = income.build_facts(ledger.history(spark, data_dir), usd_rates(spark, data_dir), keep=["end_batch_id"])
+    return income.restatements(version_facts, first_batch or 0)
+
+
 def yearly_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return income.yearly_income(facts(spark, data_dir))
 
@@ -90,13 +102,13 @@ def ledger_rate_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_income_totals(spark: SparkSession, data_dir: str, batch: int = ledger.LAST_BATCH) -> DataFrame:
     """USD and rouble income per account and year, from the batch's staged rows."""
     income_facts = facts(spark, data_dir).filter(F.col("kind") == "income").select("natural_key", "amount_rub")
-    staged = ledger.stage_income_snapshot(spark, data_dir, batch).select("natural_key", "entry_id", "date_id", "income_usd")
-    accounts_of = ledger.ledger(spark, data_dir).filter(F.col("batch_id") == batch).select("entry_id", "account_id")
+    rows = ledger.ledger(spark, data_dir).filter(F.col("batch_id") == batch)
+    staged = stage_snapshot(rows, keep=["account_id"]).select("natural_key", "account_id", "date_id", "income_usd")
     acc = read_table(spark, data_dir, "accounts").select("account_id", F.upper(F.trim("currency")).alias("currency"))
-    j = income_facts.join(staged, "natural_key").join(accounts_of, "entry_id").join(acc, "account_id", "left")
-    return j.groupBy("account_id", key_year("date_id").alias("year")).agg(
-        F.first("currency", ignorenulls=True).alias("currency"),
+    # Summed before the accounts are joined, so rows without an account never meet in one task.
+    totals = income_facts.join(staged, "natural_key").groupBy("account_id", key_year("date_id").alias("year")).agg(
         F.count("*").cast("long").alias("receipts"),
         F.sum("income_usd").cast("decimal(38,4)").alias("income_usd"),
         F.sum("amount_rub").cast("decimal(38,4)").alias("income_rub"),
-    ).select("account_id", "year", "currency", "receipts", "income_usd", "income_rub")
+    )
+    return totals.join(acc, "account_id", "left").select("account_id", "year", "currency", "receipts", "income_usd", "income_rub")

@@ -120,6 +120,65 @@ SELECT taxpayer_id, CAST(date_id // 10000 AS INTEGER) AS year, CAST((date_id //
 FROM facts GROUP BY ALL
 """
 
+QUARTERLY_INCOME_BY_SALE_DAY_SQL = INCOME_CHAIN + """
+, booked AS (
+  SELECT f.taxpayer_id, f.date_id AS day, 0 AS sale_rub, f.amount_rub AS receipt_rub FROM facts f
+  UNION ALL
+  SELECT f.taxpayer_id, CASE WHEN f.kind = 'fx_gain' THEN r.exchange_date_id ELSE f.date_id END, f.amount_rub, 0
+  FROM facts f JOIN rated r USING (natural_key)
+)
+SELECT taxpayer_id, CAST(day // 10000 AS INTEGER) AS year, CAST((day // 100 % 100 - 1) // 3 + 1 AS INTEGER) AS quarter,
+       CAST(sum(sale_rub) AS DECIMAL(38,4)) AS sale_day_rub, CAST(sum(receipt_rub) AS DECIMAL(38,4)) AS receipt_day_rub,
+       CAST(sum(sale_rub) - sum(receipt_rub) AS DECIMAL(38,4)) AS difference_rub
+FROM booked GROUP BY 1, 2, 3
+"""
+
+QUARTERLY_INCOME_RESTATEMENTS_SQL = INCOME_CHAIN + """
+, rated_versions AS (
+  SELECT h.*, a.rate AS receipt_rate, s.rate AS sale_rate
+  FROM history h LEFT JOIN daily a ON a.date_id = h.date_id LEFT JOIN daily s ON s.date_id = h.exchange_date_id
+),
+version_facts AS (
+  SELECT taxpayer_id, date_id, batch_id, end_batch_id, CAST(round(income_usd * receipt_rate, 4) AS DECIMAL(19,4)) AS rub
+  FROM rated_versions WHERE income_usd IS NOT NULL AND receipt_rate IS NOT NULL
+  UNION ALL
+  SELECT taxpayer_id, date_id, batch_id, end_batch_id,
+         CAST(round(exchange_value * sale_rate, 4) - round(exchange_value * receipt_rate, 4) AS DECIMAL(19,4)) AS gain
+  FROM rated_versions WHERE round(exchange_value * sale_rate, 4) - round(exchange_value * receipt_rate, 4) > 0
+),
+steps AS (
+  SELECT batch_id AS b, lag(batch_id) OVER (ORDER BY batch_id) AS before_b
+  FROM (SELECT DISTINCT batch_id FROM income_book WHERE batch_id IS NOT NULL)
+),
+totals AS (
+  SELECT b, taxpayer_id, date_id // 10000 AS year, (date_id // 100 % 100 - 1) // 3 + 1 AS quarter, sum(rub) AS rub
+  FROM steps JOIN version_facts ON batch_id <= b AND (end_batch_id IS NULL OR end_batch_id > b)
+  GROUP BY ALL
+),
+compared AS (
+  SELECT s.b, t.taxpayer_id, t.year, t.quarter, sum(t.rub) FILTER (WHERE t.b = s.before_b) AS before_rub, sum(t.rub) FILTER (WHERE t.b = s.b) AS after_rub
+  FROM steps s JOIN totals t ON t.b IN (s.b, s.before_b)
+  WHERE s.before_b IS NOT NULL
+  GROUP BY ALL
+)
+SELECT b AS batch_id, taxpayer_id, CAST(year AS INTEGER), CAST(quarter AS INTEGER), CAST(before_rub AS DECIMAL(38,4)), CAST(after_rub AS DECIMAL(38,4)),
+       CAST(coalesce(after_rub, 0) - coalesce(before_rub, 0) AS DECIMAL(38,4)) AS change_rub
+FROM compared WHERE before_rub IS DISTINCT FROM after_rub
+"""
+
+RATE_NOMINAL_NORMALISED_SQL = INCOME_CHAIN + """
+, spans AS (SELECT currency, min(quote_date) AS lo, max(quote_date) AS hi FROM quotes WHERE nominal >= 1 GROUP BY currency),
+currency_days AS (
+  SELECT currency, CAST(d AS DATE) AS day
+  FROM spans, range(DATE '2016-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(d)
+  WHERE CAST(d AS DATE) BETWEEN lo AND hi
+)
+SELECT c.currency, c.day, q.rate, q.nominal,
+       -- Whole units of 1e-8, rounded half up by integer division.
+       CAST((CAST(q.rate * 10000 AS HUGEINT) * 20000 + q.nominal) // (2 * q.nominal) AS DECIMAL(30,0)) * CAST(0.00000001 AS DECIMAL(8,8)) AS unit_rate
+FROM currency_days c ASOF JOIN (SELECT * FROM quotes WHERE nominal >= 1) q ON c.currency = q.currency AND c.day >= q.quote_date
+"""
+
 BUILD_INCOME_FACTS_SQL = INCOME_CHAIN + """
 SELECT natural_key, kind, taxpayer_id, date_id, batch_id, amount_rub FROM facts
 """
@@ -396,6 +455,9 @@ def income_sql() -> dict[str, str]:
         "fx_gain_details": FX_GAIN_DETAILS_SQL,
         "ledger_rate_deviation": LEDGER_RATE_DEVIATION_SQL,
         "full_income_load": QUARTERLY_INCOME_SQL,
+        "quarterly_income_by_sale_day": QUARTERLY_INCOME_BY_SALE_DAY_SQL,
+        "quarterly_income_restatements": QUARTERLY_INCOME_RESTATEMENTS_SQL,
+        "rate_nominal_normalised": RATE_NOMINAL_NORMALISED_SQL,
         "stream_rate_documents": STREAM_RATE_DOCUMENTS_SQL,
         "stream_income_batches": STREAM_INCOME_BATCHES_SQL,
         "top_taxpayers_by_income": TOP_TAXPAYERS_BY_INCOME_SQL,

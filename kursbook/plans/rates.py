@@ -100,6 +100,17 @@ def daily_rates_extend_last(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rate_nominal_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rate of every currency per single unit, from its first to its last quote.
+
+    The divisor is the nominal of the quote that is valid on the day.  Quotes
+    with a nominal below 1 are left out.
+    """
+    quotes = quotes_from(documents(spark, data_dir)).filter(F.col("nominal") >= 1)
+    unit_rate = F.round(F.col("rate") / F.col("nominal"), 8).cast("decimal(22,8)")
+    return series.fill_forward(quotes).select("currency", "day", "rate", F.col("nominal").cast("int").alias("nominal"), unit_rate.alias("unit_rate"))
+
+
 def quote_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Currency days quoted with different values by different fetches."""
     candidates = rate_xml.quote_candidates(documents(spark, data_dir)).filter("valid")

@@ -71,6 +71,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("source_id", T.LongType()),
         ("target_list", T.StringType()),
     ),
+    "upload_manifest": _schema(
+        ("upload_id", T.LongType()),
+        ("batch_id", T.LongType()),
+        ("taxpayer_id", T.LongType()),
+        ("source_file", T.StringType()),
+        ("sent_at", T.TimestampNTZType()),
+        ("row_count", T.IntegerType()),
+    ),
     "proc_log": _schema(
         ("log_id", T.LongType()),
         ("main_id", T.LongType()),

@@ -130,6 +130,60 @@ class IncomeStream:
         return self.history.history()
 
 
+class UploadStream:
+    """Compares the workbooks that taxpayers announced with the ledger rows that arrived.
+
+    Each table has its own stream, so they may arrive in any order.  Streaming
+    aggregations keep the count of arrived rows and the latest announcement of
+    each workbook, and every micro-batch writes only the workbooks it changed,
+    to a folder of its own.  Both values only grow, so the current one is the
+    largest written, however often a micro-batch is replayed.
+    """
+
+    WORKBOOK = ["batch_id", "taxpayer_id", "source_file"]
+    LATEST = "struct<sent_at: timestamp_ntz, upload_id: bigint, row_count: int>"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _follow(self, name: str, updates: DataFrame) -> None:
+        def write(changed: DataFrame, epoch_id: int) -> None:
+            changed.write.mode("overwrite").parquet(f"{self.root}/{name}/epoch={epoch_id}")
+
+        query = updates.writeStream.outputMode("update").foreachBatch(write)
+        query = query.option("checkpointLocation", f"{self.root}/checkpoint_{name}").trigger(availableNow=True).start()
+        query.awaitTermination()
+
+    def _written(self, name: str, value: str) -> DataFrame:
+        paths = [f"{self.root}/{name}/{epoch}" for epoch in list_dirs(self.spark, f"{self.root}/{name}") if epoch.startswith("epoch=")]
+        schema = f"batch_id bigint, taxpayer_id bigint, source_file string, {value}"
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def follow_announcements(self, manifest: DataFrame) -> None:
+        self._follow("announced", manifest.groupBy(*self.WORKBOOK).agg(F.max(F.struct("sent_at", "upload_id", "row_count")).alias("latest")))
+
+    def follow_ledger(self, ledger: DataFrame) -> None:
+        self._follow("arrived", ledger.groupBy(*self.WORKBOOK).agg(F.count("*").alias("arrived_rows")))
+
+    def completeness(self) -> DataFrame:
+        """State of every workbook announced or arrived so far, and whether its whole batch is complete."""
+        announced = self._written("announced", f"latest {self.LATEST}").withColumn("arrived_rows", F.lit(0).cast("long"))
+        arrived = self._written("arrived", "arrived_rows bigint").withColumn("latest", F.lit(None).cast(self.LATEST))
+        books = announced.unionByName(arrived).groupBy(*self.WORKBOOK).agg(F.max("latest").alias("latest"), F.max("arrived_rows").alias("arrived_rows"))
+        expected, got = F.col("latest.row_count"), F.col("arrived_rows")
+        state = (
+            F.when(expected.isNull(), "unannounced")
+            .when(got == expected, "complete")
+            .when(got == 0, "missing")
+            .when(got < expected, "short")
+            .otherwise("excess")
+        )
+        books = books.select(*self.WORKBOOK, expected.alias("announced_rows"), "arrived_rows", state.alias("state"))
+        batches = books.groupBy(F.col("batch_id").alias("_batch")).agg(F.min(F.col("state") == "complete").alias("batch_complete"))
+        return books.join(batches, F.col("batch_id").eqNullSafe(F.col("_batch"))).drop("_batch")
+
+
 class ProcedureFailureStream:
     """Hourly call and failure counts of the procedure log, late rows included.
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kursbook.plans import income, ledger, load, procedures, rates, reference_sql, relations
+from kursbook.plans import income, ledger, load, procedures, rates, reference_sql, relations, streams
 
 from tests.helpers import duckdb_rows, rows_of
 
@@ -36,6 +36,10 @@ JOBS = {
     "dropped_receipts": ledger.dropped_receipts,
     "build_income_facts": income.build_income_facts,
     "quarterly_income": income.quarterly_income,
+    "quarterly_income_by_sale_day": income.quarterly_income_by_sale_day,
+    "quarterly_income_restatements": income.quarterly_income_restatements,
+    "rate_nominal_normalised": rates.rate_nominal_normalised,
+    "stream_upload_completeness": streams.stream_upload_completeness,
     "yearly_income": income.yearly_income,
     "monthly_income_totals": income.monthly_income_totals,
     "fx_gain_details": income.fx_gain_details,
