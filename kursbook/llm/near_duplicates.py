@@ -91,19 +91,40 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def aligned_words(a: list[bytes], b: list[bytes], band: int, masks: dict[bytes, int] | None = None) -> int:
     """Length of the longest common subsequence that pairs words at most ``band`` places apart.
 
-    Bits of one number are the places in ``a``; a row of the alignment is a few operations on it.
+    Bits of one number are the places in a stretch of ``a``; a row of the
+    alignment is a few operations on it.  What a row carries out of a stretch
+    enters the same row of the next one, so stretches do not change the result.
     """
-    masks = place_masks(a) if masks is None else masks
-    full = (1 << len(a)) - 1
-    row, near = full, (1 << (2 * band + 1)) - 1
-    for i, word in enumerate(b):
-        mask = masks.get(word)
-        if mask is None:
-            continue
-        match = row & mask & (near << (i - band) if i >= band else near >> (band - i))
-        if match:
-            row = ((row + match) | (row - match)) & full
-    return len(a) - row.bit_count()
+    total, carried = 0, bytearray(len(b))
+    for start in range(0, len(a), STRETCH):
+        part = a[start : start + STRETCH]
+        places = place_masks(part) if masks is None or len(a) > STRETCH else masks
+        size = len(part)
+        full = row = (1 << size) - 1
+        near = (1 << (2 * band + 1)) - 1 if band < size else 0
+        begin, end = max(0, start - band), min(len(b), start + size + band)
+        carries = bytearray(len(b))
+        for i in range(begin, end):
+            mask, carry = places.get(b[i], 0), carried[i]
+            if not mask and not carry:
+                continue
+            low = i - band - start
+            if near:
+                match = row & mask & (near << low if low >= 0 else near >> -low)
+            else:
+                high = i + band + 1 - start
+                match = row & mask
+                if high < size:
+                    match &= (1 << high) - 1
+                if low > 0:
+                    match = match >> low << low
+            if match or carry:
+                added = row + match + carry
+                carries[i] = added >> size
+                row = (added | (row - match)) & full
+        total += size - row.bit_count()
+        carried = carries
+    return total
 
 
 def place_masks(words: list[bytes]) -> dict[bytes, int]:
@@ -118,10 +139,7 @@ def alignment_similarity(a: list[bytes], b: list[bytes], least: float, masks: di
     longest = max(len(a), len(b))
     if not longest:
         return 1.0
-    band = int((1 - least) * longest) + 1
-    if longest <= STRETCH:
-        return aligned_words(a, b, band, masks) / longest
-    return sum(aligned_words(a[k : k + STRETCH], b[k : k + STRETCH], min(band, STRETCH)) for k in range(0, longest, STRETCH)) / longest
+    return aligned_words(a, b, int((1 - least) * longest) + 1, masks) / longest
 
 
 def verified(pairs: DataFrame, bodies: DataFrame, least: float) -> DataFrame:
