@@ -6,10 +6,11 @@ its occurrence number, and keeps them in text order; documents share a sketch
 about as often as their texts agree in order, not only in content.
 Documents that share a sketch are candidates and are aligned word by word.
 
-Equal texts are joined to one representative first.  Each document is paired
-with the smallest id among those that share a sketch, and with the smallest
-among those that share the next sketch too, so pairs grow with the documents
-and not with the square of a group.
+Equal texts are joined to one representative first.  All documents that share
+a sketch are compared by their word counts, which bound the aligned words from
+above.  Each is first aligned with the smallest id that this bound allows;
+then every allowed pair that is not connected by then is aligned too.  So a
+large group of near copies costs few alignments, and no close pair is skipped.
 """
 
 from __future__ import annotations
@@ -30,6 +31,10 @@ MULTIPLIERS = np.random.Generator(np.random.PCG64(3)).integers(1, 1 << 63, SKETC
 SALT = np.uint64(0xC2B2AE3D27D4EB4F)
 #: Words aligned at once; longer texts are aligned in stretches of this length.
 STRETCH = 1 << 15
+#: Words are counted in so many hashed bins.
+BINS = 256
+#: Documents of one sketch are compared in parts of about this size, two parts at a time.
+PART = 512
 
 
 def occurrence_labelled(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -79,15 +84,45 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.searchsorted(firsts, start, side="right") - 1
             has, starts = np.unique(text, return_index=True)
             sketches: list = [None] * len(n_words)
+            bags: list = [None] * len(n_words)
             if len(has):
+                bins = (mixed(words) >> np.uint64(56)).astype(np.int64)
                 for i, sketch in zip(has, order_sketches(occurrence_labelled(keys, text), starts)):
                     sketches[i] = sketch
+                    bags[i] = np.bincount(bins[firsts[i] : firsts[i + 1]], minlength=BINS).astype("<u4").tobytes()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(row, len(n_words)), *map(pa.array, wholes), pa.array(n_words), pa.array(sketches, pa.list_(pa.int64()))],
-                ["doc_id", "h1", "h2", "n_words", "sketches"],
+                [batch.column(0).slice(row, len(n_words)), *map(pa.array, wholes), pa.array(n_words), pa.array(sketches, pa.list_(pa.int64())), pa.array(bags, pa.binary())],
+                ["doc_id", "h1", "h2", "n_words", "sketches", "bag"],
             )
 
 
+def possible_pairs(docs: pa.Table, least: float, every: bool) -> pa.Table:
+    """Pairs (a, b) of different groups and parts whose word counts allow the similarity.
+
+    Without ``every``, each document is paired with the smallest id only.  A
+    table with a single part pairs the documents within it.
+    """
+    n = docs["n_words"].to_numpy()
+    by = np.argsort(n, kind="stable")
+    n, ids, roots, parts = n[by], *(docs[c].to_numpy()[by] for c in ("doc_id", "root", "part"))
+    bags = np.frombuffer(b"".join(docs["bag"].to_pylist()), "<u4").reshape(-1, BINS)[by]
+    within = parts.min() == parts.max()
+    found = [np.zeros((2, 0), np.int64)]
+    for i in range(len(n) - 1):
+        to = np.searchsorted(least * n, n[i], side="right")
+        other = i + 1 + np.flatnonzero((roots[i + 1 : to] != roots[i]) & (within | (parts[i + 1 : to] != parts[i])))
+        if len(other):
+            other = other[np.minimum(bags[other], bags[i]).sum(axis=1) >= least * n[other]]
+            found.append(np.stack([np.minimum(ids[other], ids[i]), np.maximum(ids[other], ids[i])]))
+    a, b = np.concatenate(found, axis=1)
+    if not every:
+        by = np.lexsort((a, b))
+        a, b = a[by], b[by]
+        first = np.diff(b, prepend=b[:1] - 1) != 0
+        a, b = a[first], b[first]
+    return pa.table({"a": a, "b": b})
+
+
 def aligned_words(a: list[bytes], b: list[bytes], band: int, masks: dict[bytes, int] | None = None) -> int:
     """Length of the longest common subsequence that pairs words at most ``band`` places apart.
 
@@ -142,8 +177,10 @@ def alignment_similarity(a: list[bytes], b: list[bytes], least: float, masks: di
     return aligned_words(a, b, int((1 - least) * longest) + 1, masks) / longest
 
 
-def verified(pairs: DataFrame, bodies: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose texts align to at least ``least``."""
+def verified(pairs: DataFrame, rows: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) whose texts in ``rows`` align to at least ``least``."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    bodies = blocks.landed(rows.join(wanted, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("rep")).agg(F.max("text").alias("text")), "near-texts")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, words, masks = None, [], None
@@ -199,38 +236,40 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8, doc_id: str = "do
     """
     number = F.col(doc_id).cast("long").alias("doc_id")
     rows = docs.select(number, F.col(text).cast("string").alias("text")).filter("doc_id IS NOT NULL")
-    signed = blocks.landed(rows.mapInArrow(_signatures, "doc_id long, h1 long, h2 long, n_words long, sketches array<long>"), "signatures")
+    signed = blocks.landed(rows.mapInArrow(_signatures, "doc_id long, h1 long, h2 long, n_words long, sketches array<long>, bag binary"), "signatures")
     reps = signed.groupBy("h1", "h2").agg(F.min("doc_id").alias("rep"))
     texts = signed.join(reps.withColumnRenamed("rep", "doc_id"), ["h1", "h2", "doc_id"]).dropDuplicates(["doc_id", "h1", "h2"])
     members = signed.select("doc_id", "h1", "h2").distinct().join(reps, ["h1", "h2"]).select("doc_id", "rep")
 
-    following = F.element_at("sketches", (F.col("k") + 1) % SKETCHES + 1)
-    doc = F.struct(F.col("doc_id").alias("id"), "n_words").alias("doc")
-    found = texts.select(doc, "sketches", F.posexplode("sketches").alias("k", "sketch")).select("doc", "k", "sketch", following.alias("following"))
-
-    def pairs(kind: int, *shared: str) -> DataFrame:
-        """Each document with the smallest one that shares these columns, if their lengths allow the similarity."""
-        first = found.groupBy(*shared).agg(F.min("doc").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-        x, y = F.col("first"), F.col("doc")
-        close = F.least(x.n_words, y.n_words) >= least * F.greatest(x.n_words, y.n_words)
-        met = found.join(first, [*shared]).filter(close & (x.id != y.id))
-        return met.select(F.least(x.id, y.id).alias("a"), F.greatest(x.id, y.id).alias("b"), F.lit(kind).alias("kind"))
-
-    candidates = pairs(0, "k", "sketch").unionByName(pairs(1, "k", "sketch", "following"))
-    candidates = blocks.landed(candidates.groupBy("a", "b").agg(F.min("kind").alias("kind")), "near-pairs")
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    bodies = blocks.landed(rows.join(wanted, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("rep")).agg(F.max("text").alias("text")), "near-texts")
-
-    links = blocks.landed(verified(candidates.filter("kind = 0").select("a", "b"), bodies, least), "near-links")
+    found = texts.select("doc_id", F.posexplode("sketches").alias("k", "sketch"))
+    sizes = found.groupBy("k", "sketch").agg(F.count("*").alias("n")).filter("n > 1")
+    parts = F.ceil(F.col("n") / PART).cast("int")
+    shared = found.join(sizes, ["k", "sketch"]).select("doc_id", "k", "sketch", parts.alias("parts"), F.pmod(F.xxhash64("doc_id"), parts).cast("int").alias("part"))
+    shared = blocks.landed(shared, "near-sketches")
+    counted = texts.groupBy("doc_id").agg(F.max_by(F.struct("n_words", "bag"), "h1").alias("of")).select("doc_id", "of.*")
+
+    def pairs(roots: DataFrame | None, every: bool) -> DataFrame:
+        """Possible pairs among the documents that share a sketch and have different roots."""
+        known, met = counted.withColumn("root", F.col("doc_id")), shared
+        if roots is not None:
+            known = counted.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+            several = shared.join(known.select("doc_id", "root"), "doc_id").groupBy("k", "sketch").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y")
+            met = shared.join(several.select("k", "sketch"), ["k", "sketch"], "left_semi")
+        met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        met = met.withColumn("p", F.least("part", "other")).withColumn("q", F.greatest("part", "other")).join(known, "doc_id")
+
+        def compare(docs: pa.Table) -> pa.Table:
+            return possible_pairs(docs, least, every)
+
+        return met.select("k", "sketch", "p", "q", "doc_id", "part", "n_words", "bag", "root").groupBy("k", "sketch", "p", "q").applyInArrow(compare, "a long, b long").distinct()
+
+    first = blocks.landed(pairs(None, False), "near-pairs")
+    links = blocks.landed(verified(first, rows, least), "near-links")
     one = members.groupBy("doc_id").agg(F.min("rep").alias("first"))
     same_id = members.join(one, "doc_id").filter("rep <> first").select(F.col("rep").alias("a"), F.col("first").alias("b"))
 
-    roots = components(links)
-    apart = candidates.filter("kind = 1").select("a", "b")
-    for side in ("a", "b"):
-        root = roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-        apart = apart.join(root, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
-    more = verified(apart.filter("root_a <> root_b").select("a", "b"), bodies, least)
+    rest = blocks.landed(pairs(components(links), True).join(first, ["a", "b"], "left_anti"), "near-pairs")
+    more = verified(rest, rows, least)
     roots = components(links.unionByName(more).unionByName(same_id)).withColumnRenamed("node", "first")
     groups = one.join(roots, "first", "left").select("doc_id", F.coalesce("root", "first").alias("group_id"))
     return docs.select(number).join(groups, "doc_id", "left")
