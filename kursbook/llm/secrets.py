@@ -27,8 +27,8 @@ KINDS = ("assign", "access", "hex", "literal")
 
 #: A name and what is assigned to it: a quoted literal, or a bare word that may be another name.
 PAIR = re.compile(
-    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]{1,63})["']?[ \t]{0,8}(?::=|=>|[:=])[ \t]{0,8}(?:"(?P<double>[^"\n\\]{1,512})"|'(?P<single>[^'\n\\]{1,512})'|(?P<bare>[\w+/.~-]{2,512}=*))"""
-    r"""|<(?P<tag>[A-Za-z_][\w.-]{1,63})>(?P<body>[^<\n]{1,512})</(?P=tag)>""",
+    r"""(?<![\w.-])(?P<name>[A-Za-z_][\w.-]++)["']?[ \t]*+(?::=|=>|[:=])[ \t]*+(?:"(?P<double>(?:[^"\n\\]|\\.)++)"|'(?P<single>(?:[^'\n\\]|\\.)++)'|(?P<bare>[\w+/.~-]{2,}=*))"""
+    r"""|<(?P<tag>[A-Za-z_][\w.-]++)>(?P<body>[^<\n]++)</(?P=tag)>""",
     re.A,
 )
 #: Parts of names and how surely they name a secret.
@@ -59,11 +59,21 @@ def randomness(literal: str) -> float:
     return min(1.0, -sum(c / n * math.log2(c / n) for c in Counter(literal).values()) / 4)
 
 
+def assignments(text: str) -> Iterator[re.Match]:
+    """Every name with its literal, also those written inside a quoted literal or a tag."""
+    ranges = [(0, len(text))]
+    while ranges:
+        for m in PAIR.finditer(text, *ranges.pop()):
+            yield m
+            if m["bare"] is None:
+                ranges.append(m.span(m.lastgroup if m.lastgroup != "tag" else "body"))
+
+
 def literal_spans(text: str, threshold: float) -> Iterator[tuple[str, int, int]]:
     """Literals whose best target name, directly or through other names, makes them likely secrets."""
     literals: dict[str, list[tuple[int, int]]] = {}
     aliases: dict[str, set[str]] = {}
-    for m in PAIR.finditer(text):
+    for m in assignments(text):
         name, group = m["name"] or m["tag"], m.lastgroup if m.lastgroup != "tag" else "body"
         if group == "bare" and not re.search(r"[0-9+/=]", m["bare"]):
             aliases.setdefault(m["bare"], set()).add(name)
