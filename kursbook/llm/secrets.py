@@ -73,9 +73,11 @@ def literal_spans(text: str, threshold: float) -> Iterator[tuple[str, int, int]]
     """Literals whose best target name, directly or through other names, makes them likely secrets."""
     literals: dict[str, list[tuple[int, int]]] = {}
     aliases: dict[str, set[str]] = {}
-    for m in assignments(text):
+    found = list(assignments(text))
+    names = {m["name"] or m["tag"] for m in found}
+    for m in found:
         name, group = m["name"] or m["tag"], m.lastgroup if m.lastgroup != "tag" else "body"
-        if group == "bare" and not re.search(r"[0-9+/=]", m["bare"]):
+        if group == "bare" and (m["bare"] in names or not re.search(r"[0-9+/=]", m["bare"])):
             aliases.setdefault(m["bare"], set()).add(name)
         else:
             literals.setdefault(name, []).append(m.span(group))
