@@ -9,13 +9,13 @@ from kursbook.llm.blocks import landed
 from kursbook.llm.contamination import find_items
 from kursbook.llm.near_duplicates import group_near_duplicates
 from kursbook.llm.packing import pack_documents
-from kursbook.llm.quality import apply_quality_rules, trusted_documents
+from kursbook.llm.quality import apply_quality_rules, toxic_documents, trusted_documents
 from kursbook.llm.repeated_lines import drop_shared_lines
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return apply_quality_rules(docs, trusted_documents(spark, data_dir)).filter("kept").select(*docs.columns)
+    return apply_quality_rules(docs, trusted_documents(spark, data_dir), unwanted=toxic_documents(spark, data_dir)).filter("kept").select(*docs.columns)
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
