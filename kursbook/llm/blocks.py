@@ -32,7 +32,7 @@ SPLIT = 4
 def landed(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to the shared state folder and read back: a lineage cut that outlives lost executors."""
     path = new_state_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

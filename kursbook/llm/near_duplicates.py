@@ -6,15 +6,18 @@ its occurrence number, and keeps them in text order; documents share a sketch
 about as often as their texts agree in order, not only in content.
 Documents that share a sketch are candidates and are aligned word by word.
 
-Equal texts are joined to one representative first.  All documents that share
-a sketch are compared by their word counts, which bound the aligned words from
-above.  Each is first aligned with the smallest id that this bound allows;
-then every allowed pair that is not connected by then is aligned too.  So a
-large group of near copies costs few alignments, and no close pair is skipped.
+Equal texts are joined to one representative first.  Then every document is
+aligned with one that shares a sketch: first with the smallest id, then, round
+by round, with the one of another group whose word counts are closest.  So a
+group of near copies, however large, soon hangs together for one alignment per
+document and round.  At last all documents of different groups that still
+share a sketch are compared, so no close pair is skipped; word counts bound the
+aligned words from above and spare most of these alignments.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +29,8 @@ from kursbook.llm import blocks
 from kursbook.llm.repeated_windows import mixed, window_keys, word_hashes
 
 SHINGLE = 5
-SKETCHES, MINIMA = 24, 2
+#: With one word in five replaced at random, two texts share a given sketch in 3 % of cases, and one of 84 in 93 %.
+SKETCHES, MINIMA = 84, 2
 MULTIPLIERS = np.random.Generator(np.random.PCG64(3)).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SALT = np.uint64(0xC2B2AE3D27D4EB4F)
 #: Words aligned at once; longer texts are aligned in stretches of this length.
@@ -35,6 +39,8 @@ STRETCH = 1 << 15
 BINS = 256
 #: Documents of one sketch are compared in parts of about this size, two parts at a time.
 PART = 512
+#: Rounds of single alignments go on while this share of them finds a near-duplicate; the complete comparison does the rest.
+WORTH = 0.1
 
 
 def occurrence_labelled(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -96,34 +102,34 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def possible_pairs(docs: pa.Table, least: float, every: bool) -> pa.Table:
-    """Pairs (a, b) of different groups and parts whose word counts allow the similarity.
+def possible_pairs(docs: pa.Table, least: float, closest: bool) -> pa.Table:
+    """(guest, home, share): documents of different groups whose word counts allow the similarity, and the share that they allow.
 
-    Without ``every``, each document is paired with the smallest id only.  A
-    table with a single part pairs the documents within it.
+    With ``closest``, every guest gets the one document that may be most
+    similar.  Otherwise a pair counts at the first sketch that it shares only.
     """
-    n = docs["n_words"].to_numpy()
-    by = np.argsort(n, kind="stable")
-    n, ids, roots, parts = n[by], *(docs[c].to_numpy()[by] for c in ("doc_id", "root", "part"))
-    bags = np.frombuffer(b"".join(docs["bag"].to_pylist()), "<u4").reshape(-1, BINS)[by]
-    within = parts.min() == parts.max()
-    found = [np.zeros((2, 0), np.int64)]
-    for i in range(len(n) - 1):
-        to = np.searchsorted(least * n, n[i], side="right")
-        other = i + 1 + np.flatnonzero((roots[i + 1 : to] != roots[i]) & (within | (parts[i + 1 : to] != parts[i])))
-        if len(other):
-            other = other[np.minimum(bags[other], bags[i]).sum(axis=1) >= least * n[other]]
-            found.append(np.stack([np.minimum(ids[other], ids[i]), np.maximum(ids[other], ids[i])]))
-    a, b = np.concatenate(found, axis=1)
-    if not every:
-        by = np.lexsort((a, b))
-        a, b = a[by], b[by]
-        first = np.diff(b, prepend=b[:1] - 1) != 0
-        a, b = a[first], b[first]
-    return pa.table({"a": a, "b": b})
-
-
-def aligned_words(a: list[bytes], b: list[bytes], band: int, masks: dict[bytes, int] | None = None) -> int:
+    docs = docs.sort_by("n_words")
+    visits = docs["visits"].to_numpy()
+    n, ids, roots = (docs[c].to_numpy() for c in ("n_words", "doc_id", "root"))
+    bags = np.frombuffer(b"".join(docs["bag"].to_pylist()), "<u4").reshape(-1, BINS).astype(np.float32)
+    home, ones = np.flatnonzero(~visits), np.ones(BINS, np.float32)
+    homes, sizes = bags[home], n[home]
+    earlier = None if closest else np.stack(docs["sketches"].to_numpy())[:, : docs["k"][0].as_py()]
+    found = []
+    for i in np.flatnonzero(visits):
+        at = slice(np.searchsorted(sizes, least * n[i]), np.searchsorted(least * sizes, n[i], side="right"))
+        share = np.minimum(homes[at], bags[i]) @ ones / np.maximum(sizes[at], n[i])
+        keep = np.flatnonzero((share >= least) & (roots[home[at]] != roots[i]))
+        if closest and len(keep):
+            keep = keep[[share[keep].argmax()]]
+        elif len(keep):
+            keep = keep[~(earlier[home[at][keep]] == earlier[i]).any(axis=1)]
+        found += [(ids[i], ids[home[at][k]], share[k]) for k in keep]
+    guest, other, share = zip(*found) if found else ([], [], [])
+    return pa.table([pa.array(guest, pa.int64()), pa.array(other, pa.int64()), pa.array(share, pa.float64())], ["guest", "home", "share"])
+
+
+def aligned_words(a: list[bytes], b: list[bytes], band: int) -> int:
     """Length of the longest common subsequence that pairs words at most ``band`` places apart.
 
     Bits of one number are the places in a stretch of ``a``; a row of the
@@ -133,7 +139,7 @@ def aligned_words(a: list[bytes], b: list[bytes], band: int, masks: dict[bytes,
     total, carried = 0, bytearray(len(b))
     for start in range(0, len(a), STRETCH):
         part = a[start : start + STRETCH]
-        places = place_masks(part) if masks is None or len(a) > STRETCH else masks
+        places = place_masks(part)
         size = len(part)
         full = row = (1 << size) - 1
         near = (1 << (2 * band + 1)) - 1 if band < size else 0
@@ -169,32 +175,35 @@ def place_masks(words: list[bytes]) -> dict[bytes, int]:
     return masks
 
 
-def alignment_similarity(a: list[bytes], b: list[bytes], least: float, masks: dict[bytes, int] | None = None) -> float:
-    """Aligned words as a share of the longer text; pairs below ``least`` may come out lower than they are."""
+def alignment_similarity(a: list[bytes], b: list[bytes], least: float) -> float:
+    """Aligned words as a share of the longer text; of pairs below ``least`` it is some share below ``least``."""
     longest = max(len(a), len(b))
     if not longest:
         return 1.0
-    return aligned_words(a, b, int((1 - least) * longest) + 1, masks) / longest
+    in_both = sum((Counter(a) & Counter(b)).values())
+    if in_both < least * longest:
+        return in_both / longest
+    return aligned_words(a, b, int((1 - least) * longest) + 1) / longest
 
 
 def verified(pairs: DataFrame, rows: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose texts in ``rows`` align to at least ``least``."""
+    """The pairs (a, b) whose texts in ``rows`` align to at least ``least``.
+
+    Texts of ``a`` come first and meet those of ``b`` where these lie, so one document may be ``a`` of any number of pairs.
+    """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     bodies = blocks.landed(rows.join(wanted, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("rep")).agg(F.max("text").alias("text")), "near-texts")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, words, masks = None, [], None
         for batch in batches:
             keep = []
-            for a, text, other in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3)):
-                if a != last:
-                    last, words = a, text.as_buffer().to_pybytes().lower().split()
-                    masks = place_masks(words) if len(words) <= STRETCH else None
-                keep.append(alignment_similarity(words, other.as_buffer().to_pybytes().lower().split(), least, masks) >= least)
+            for one, other in zip(batch.column(2), batch.column(3)):
+                a, b = (x.as_buffer().to_pybytes().lower().split() for x in (one, other))
+                keep.append(alignment_similarity(a, b, least) >= least)
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
 
-    other = pairs.join(bodies.select(F.col("rep").alias("b"), F.col("text").alias("text_b")), "b")
-    both = other.join(bodies.select(F.col("rep").alias("a"), F.col("text").alias("text_a")), "a")
+    one = pairs.join(bodies.select(F.col("rep").alias("a"), F.col("text").alias("text_a")), "a")
+    both = one.repartition(blocks.shard_count(rows), "b").join(bodies.select(F.col("rep").alias("b"), F.col("text").alias("text_b")), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(align, "a long, b long")
 
 
@@ -241,40 +250,70 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8, doc_id: str = "do
     texts = signed.join(reps.withColumnRenamed("rep", "doc_id"), ["h1", "h2", "doc_id"]).dropDuplicates(["doc_id", "h1", "h2"])
     members = signed.select("doc_id", "h1", "h2").distinct().join(reps, ["h1", "h2"]).select("doc_id", "rep")
 
-    found = texts.select("doc_id", F.posexplode("sketches").alias("k", "sketch"))
-    sizes = found.groupBy("k", "sketch").agg(F.count("*").alias("n")).filter("n > 1")
-    parts = F.ceil(F.col("n") / PART).cast("int")
-    shared = found.join(sizes, ["k", "sketch"]).select("doc_id", "k", "sketch", parts.alias("parts"), F.pmod(F.xxhash64("doc_id"), parts).cast("int").alias("part"))
-    shared = blocks.landed(shared, "near-sketches")
-    counted = texts.groupBy("doc_id").agg(F.max_by(F.struct("n_words", "bag"), "h1").alias("of")).select("doc_id", "of.*")
-
-    def pairs(roots: DataFrame | None, every: bool) -> DataFrame:
-        """Possible pairs among the documents that share a sketch and have different roots."""
-        known, met = counted.withColumn("root", F.col("doc_id")), shared
-        if roots is not None:
-            known = counted.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-            several = shared.join(known.select("doc_id", "root"), "doc_id").groupBy("k", "sketch").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y")
-            met = shared.join(several.select("k", "sketch"), ["k", "sketch"], "left_semi")
-        met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        met = met.withColumn("p", F.least("part", "other")).withColumn("q", F.greatest("part", "other")).join(known, "doc_id")
-
-        def compare(docs: pa.Table) -> pa.Table:
-            return possible_pairs(docs, least, every)
-
-        return met.select("k", "sketch", "p", "q", "doc_id", "part", "n_words", "bag", "root").groupBy("k", "sketch", "p", "q").applyInArrow(compare, "a long, b long").distinct()
-
-    first = blocks.landed(pairs(None, False), "near-pairs")
-    links = blocks.landed(verified(first, rows, least), "near-links")
+    found = texts.select("doc_id", "n_words", F.posexplode("sketches").alias("k", "sketch"))
+    several = found.groupBy("sketch").agg(F.count("*").alias("n")).filter("n > 1").select("sketch")
+    shared = blocks.landed(found.join(several, "sketch"), "near-sketches")
     one = members.groupBy("doc_id").agg(F.min("rep").alias("first"))
-    same_id = members.join(one, "doc_id").filter("rep <> first").select(F.col("rep").alias("a"), F.col("first").alias("b"))
-
-    rest = blocks.landed(pairs(components(links), True).join(first, ["a", "b"], "left_anti"), "near-pairs")
-    more = verified(rest, rows, least)
-    roots = components(links.unionByName(more).unionByName(same_id)).withColumnRenamed("node", "first")
-    groups = one.join(roots, "first", "left").select("doc_id", F.coalesce("root", "first").alias("group_id"))
+    links = blocks.landed(members.join(one, "doc_id").filter("rep <> first").select(F.col("rep").alias("a"), F.col("first").alias("b")), "near-links")
+
+    short = F.transform("sketches", lambda x: F.pmod(x, F.lit((1 << 31) - 1)).cast("int"))
+    bags = texts.groupBy("doc_id").agg(F.max_by(F.struct("bag", short.alias("sketches")), "h1").alias("of")).select("doc_id", "of.*")
+    pairs, worth = blocks.landed(first_pairs(with_roots(shared, links), least), "near-pairs"), True
+    while worth:
+        new = blocks.landed(verified(pairs, rows, least), "near-links")
+        worth, links = new.count() > WORTH * pairs.count(), links.unionByName(new)
+        apart = with_roots(shared, links)
+        # Close texts share many sketches, so a quarter of them is enough to find a close one for most.
+        apart = apart.filter("sketch % 4 = 0") if worth else apart
+        pairs = blocks.landed(remaining_pairs(apart, bags, least, closest=worth), "near-pairs")
+    links = links.unionByName(verified(pairs, rows, least))
+
+    groups = one.join(components(links).withColumnRenamed("node", "first"), "first", "left").select("doc_id", F.coalesce("root", "first").alias("group_id"))
     return docs.select(number).join(groups, "doc_id", "left")
 
 
+def with_roots(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Documents by sketch with the root of their group so far; only sketches that several groups share."""
+    known = shared.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    known = blocks.landed(known, "near-roots")
+    mixed_groups = known.groupBy("sketch").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y").select("sketch")
+    return known.join(mixed_groups, "sketch", "left_semi")
+
+
+def first_pairs(shared: DataFrame, least: float) -> DataFrame:
+    """At most one pair (a, b) for each document ``b``: the smallest id that shares a sketch and is not too short or too long."""
+    first = F.min(F.struct(F.col("doc_id").alias("a"), F.col("n_words").alias("n"), F.col("root").alias("its")))
+    met = shared.join(shared.groupBy("sketch").agg(first.alias("of")).select("sketch", "of.*"), "sketch")
+    met = met.filter((F.col("root") != F.col("its")) & (F.least("n", "n_words") >= least * F.greatest("n", "n_words")))
+    return met.groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a"))
+
+
+def remaining_pairs(shared: DataFrame, bags: DataFrame, least: float, closest: bool) -> DataFrame:
+    """The pairs (a, b) of different groups that share a sketch and may be similar: all, or the closest one of each document.
+
+    The documents outside a sketch's largest group visit all others.  Both
+    sides are cut into parts, and each part of one meets each of the other.
+    """
+    of_group = shared.groupBy("sketch", "root").agg(F.count("*").alias("n"))
+    sizes = of_group.groupBy("sketch").agg(F.sum("n").alias("all"), F.max(F.struct("n", "root")).alias("main"))
+    parts = [F.ceil(n / PART).cast("int").alias(name) for name, n in (("homes", F.col("all")), ("guests", F.col("all") - F.col("main.n")))]
+    rows = shared.join(sizes.select("sketch", F.col("main.root").alias("main"), *parts), "sketch")
+
+    def side(rows: DataFrame, own: str, other: str, visits: bool) -> DataFrame:
+        placed = rows.withColumn(own[:-1], F.pmod(F.xxhash64("doc_id"), F.col(own)).cast("int")).withColumn(other[:-1], F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return placed.select("sketch", "k", "home", "guest", "doc_id", "n_words", "root", F.lit(visits).alias("visits"))
+
+    met = side(rows, "homes", "guests", False).unionByName(side(rows.filter("root <> main"), "guests", "homes", True)).join(bags.drop("sketches") if closest else bags, "doc_id")
+
+    def compare(docs: pa.Table) -> pa.Table:
+        return possible_pairs(docs, least, closest)
+
+    found = met.groupBy("sketch", "home", "guest").applyInArrow(compare, "guest long, home long, share double")
+    if closest:
+        return found.groupBy(F.col("guest").alias("b")).agg(F.max_by("home", F.struct("share", "home")).alias("a"))
+    return found.select(F.least("guest", "home").alias("a"), F.greatest("guest", "home").alias("b")).distinct()
+
+
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return group_near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
