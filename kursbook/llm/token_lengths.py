@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kursbook.llm.blocks import landed
 from kursbook.llm.tokens import WordIds, word_tokenizer
 
 #: Lengths that share a range are summed together; running totals then need one row per range.
@@ -64,4 +65,5 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
 def token_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents, quantile and token totals for every context limit that some document just fits."""
-    return context_limits(length_histogram(spark.read.parquet(f"{data_dir}/documents.parquet")))
+    histogram = length_histogram(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return context_limits(landed(histogram, "token-lengths"))
