@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from kursbook.llm.near_duplicates import group_near_duplicates
 from kursbook.llm.packing import pack_documents
 from kursbook.llm.quality import apply_quality_rules, toxic_documents, trusted_documents
 from kursbook.llm.repeated_lines import drop_shared_lines
+from kursbook.session import new_state_dir, scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -23,15 +27,32 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+def decided(spark: SparkSession, ids: Callable[[], DataFrame], job: str) -> DataFrame:
+    """The ids that a step decides on, written out; the step's own intermediate data is deleted."""
+    path = new_state_dir(spark, job)
+    with scratch(spark):
+        ids().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    others = group_near_duplicates(docs).filter("doc_id <> group_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each near-duplicate group.
+
+    Of rows with the same id one stays.  A row without an id stays if no other row has its text; of several such rows with one text, one does.
+    """
+    others = decided(spark, lambda: group_near_duplicates(docs).filter("doc_id <> group_id").select("doc_id").distinct(), "near-duplicates")
+    with_id, digest = docs.filter("doc_id IS NOT NULL"), F.sha2("text", 256)
+    repeated = with_id.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    kept = with_id.join(others, "doc_id", "left_anti")
+    one_of_each = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    lone = docs.filter("doc_id IS NULL").dropDuplicates(["text"]).withColumn("digest", digest).join(with_id.select(digest.alias("digest")), "digest", "left_anti")
+    parts = [kept.join(repeated, "doc_id", "left_anti"), one_of_each, lone]
+    return reduce(DataFrame.unionByName, [part.select(*docs.columns) for part in parts])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = find_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id")
+    """Documents that hold no benchmark item; rows without an id stay."""
+    leaks = decided(spark, lambda: find_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct(), "benchmark-leaks")
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -65,6 +67,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Folders named inside each open ``scratch`` block.
+_scratch: list[list[str]] = []
+
+
 def new_state_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
-    return f"{checkpoint_root(spark)}/kursbook/{job}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/kursbook/{job}-{uuid.uuid4().hex[:12]}"
+    if _scratch:
+        _scratch[-1].append(path)
+    return path
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Deletes the folders that ``new_state_dir`` named inside the block once the block is done.
+
+    What is to stay must be written, to a folder named before, inside the block.
+    """
+    _scratch.append([])
+    try:
+        yield
+    finally:
+        for path in _scratch.pop():
+            fs, made = _hadoop_path(spark, path)
+            fs.delete(made, True)
