@@ -15,7 +15,7 @@ from kursbook.sources.tables import read_table
 
 
 def usd_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rates.daily_rates_from(rates.quotes_from(rates.documents(spark, data_dir)))
+    return rates.daily_rates_from(rates.written_quotes(rates.documents(spark, data_dir)))
 
 
 def open_versions(spark: SparkSession, data_dir: str) -> DataFrame:

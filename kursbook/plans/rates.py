@@ -37,6 +37,13 @@ def quotes_from(docs: DataFrame) -> DataFrame:
     return rate_xml.choose_quotes(rate_xml.quote_candidates(docs))
 
 
+def written_quotes(docs: DataFrame) -> DataFrame:
+    """``quotes_from``, written out: each document is parsed once, however often a plan reads the quotes."""
+    path = new_state_dir(docs.sparkSession, "chosen-quotes")
+    quotes_from(docs).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def daily_rates_from(quotes: DataFrame, currency: str = BASE_CURRENCY, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
     """Forward-filled daily rate of one currency: date_id, day, rate, batch_id."""
     one = quotes.filter(F.col("currency") == currency)

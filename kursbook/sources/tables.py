@@ -79,6 +79,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("sent_at", T.TimestampNTZType()),
         ("row_count", T.IntegerType()),
     ),
+    "account_registrations": _schema(
+        ("registration_id", T.LongType()),
+        ("taxpayer_id", T.LongType()),
+        ("account_number", T.StringType()),
+        ("registered_on", T.DateType()),
+    ),
     "proc_log": _schema(
         ("log_id", T.LongType()),
         ("main_id", T.LongType()),
