@@ -252,32 +252,37 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8, doc_id: str = "do
 
     found = texts.select("doc_id", "n_words", F.posexplode("sketches").alias("k", "sketch"))
     several = found.groupBy("sketch").agg(F.count("*").alias("n")).filter("n > 1").select("sketch")
-    shared = blocks.landed(found.join(several, "sketch"), "near-sketches")
+    shared = blocks.landed(found.join(several, "sketch").withColumn("root", F.col("doc_id")), "near-sketches")
     one = members.groupBy("doc_id").agg(F.min("rep").alias("first"))
-    links = blocks.landed(members.join(one, "doc_id").filter("rep <> first").select(F.col("rep").alias("a"), F.col("first").alias("b")), "near-links")
+    links = members.join(one, "doc_id").filter("rep <> first").select(F.col("rep").alias("a"), F.col("first").alias("b"))
 
     short = F.transform("sketches", lambda x: F.pmod(x, F.lit((1 << 31) - 1)).cast("int"))
     bags = texts.groupBy("doc_id").agg(F.max_by(F.struct("bag", short.alias("sketches")), "h1").alias("of")).select("doc_id", "of.*")
-    pairs, worth = blocks.landed(first_pairs(with_roots(shared, links), least), "near-pairs"), True
+    pairs, worth = blocks.landed(first_pairs(shared, least), "near-pairs"), True
     while worth:
         new = blocks.landed(verified(pairs, rows, least), "near-links")
-        worth, links = new.count() > WORTH * pairs.count(), links.unionByName(new)
-        apart = with_roots(shared, links)
+        worth, links, shared = new.count() > WORTH * pairs.count(), links.unionByName(new), still_apart(shared, new)
         # Close texts share many sketches, so a quarter of them is enough to find a close one for most.
-        apart = apart.filter("sketch % 4 = 0") if worth else apart
-        pairs = blocks.landed(remaining_pairs(apart, bags, least, closest=worth), "near-pairs")
+        met = shared.filter("sketch % 4 = 0") if worth else shared
+        pairs = blocks.landed(remaining_pairs(met, bags, least, closest=worth), "near-pairs")
     links = links.unionByName(verified(pairs, rows, least))
 
     groups = one.join(components(links).withColumnRenamed("node", "first"), "first", "left").select("doc_id", F.coalesce("root", "first").alias("group_id"))
     return docs.select(number).join(groups, "doc_id", "left")
 
 
-def with_roots(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """Documents by sketch with the root of their group so far; only sketches that several groups share."""
-    known = shared.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    known = blocks.landed(known, "near-roots")
-    mixed_groups = known.groupBy("sketch").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y").select("sketch")
-    return known.join(mixed_groups, "sketch", "left_semi")
+def still_apart(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Documents by sketch after the groups (``root``) that the links join became one; only sketches that several groups share.
+
+    Groups only grow, so a sketch that is left out never comes back.
+    """
+    root_of = shared.select("doc_id", "root").distinct()
+    ends = [root_of.select(F.col("doc_id").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab"]
+    joined = links.join(ends[0], "a").join(ends[1], "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).filter("a <> b")
+    grown = components(joined).select(F.col("node").alias("root"), F.col("root").alias("now"))
+    rows = shared.join(grown, "root", "left").withColumn("root", F.coalesce("now", "root")).drop("now")
+    several = rows.groupBy("sketch").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y").select("sketch")
+    return blocks.landed(rows.join(several, "sketch", "left_semi"), "near-roots")
 
 
 def first_pairs(shared: DataFrame, least: float) -> DataFrame:
