@@ -38,7 +38,7 @@ STRETCH = 1 << 15
 #: Words are counted in so many hashed bins.
 BINS = 256
 #: Documents of one sketch are compared in parts of about this size, two parts at a time.
-PART = 512
+PART = 4096
 #: Rounds of single alignments go on while this share of them finds a near-duplicate; the complete comparison does the rest.
 WORTH = 0.1
 
