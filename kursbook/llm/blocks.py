@@ -18,10 +18,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kursbook.session import new_state_dir
+from kursbook.session import new_state_dir, scratch
 
 SENT = "block long, channel int, shard long, n long, width int, keys binary, extra binary"
 ANSWERED = "block long, channel int, shard long, n long, width int, keys binary"
@@ -36,6 +36,15 @@ def landed(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def decided(spark: SparkSession, make: Callable[[], DataFrame], job: str) -> DataFrame:
+    """The rows that ``make`` returns, written as by ``landed``; whatever it wrote on the way is deleted."""
+    path = new_state_dir(spark, job)
+    with scratch(spark):
+        rows = make()
+        rows.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def shard_count(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 

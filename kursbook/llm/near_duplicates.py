@@ -77,6 +77,15 @@ def order_sketches(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """Word counts in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def unpacked_counts(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // BINS}").astype(np.float32)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lowered = pa.array([(t or "").encode().lower() for t in batch.column(1).to_pylist()], pa.binary())
@@ -95,7 +104,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bins = (mixed(words) >> np.uint64(56)).astype(np.int64)
                 for i, sketch in zip(has, order_sketches(occurrence_labelled(keys, text), starts)):
                     sketches[i] = sketch
-                    bags[i] = np.bincount(bins[firsts[i] : firsts[i + 1]], minlength=BINS).astype("<u4").tobytes()
+                    bags[i] = packed_counts(np.bincount(bins[firsts[i] : firsts[i + 1]], minlength=BINS))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(row, len(n_words)), *map(pa.array, wholes), pa.array(n_words), pa.array(sketches, pa.list_(pa.int64())), pa.array(bags, pa.binary())],
                 ["doc_id", "h1", "h2", "n_words", "sketches", "bag"],
@@ -111,7 +120,7 @@ def possible_pairs(docs: pa.Table, least: float, closest: bool) -> pa.Table:
     docs = docs.sort_by("n_words")
     visits = docs["visits"].to_numpy()
     n, ids, roots = (docs[c].to_numpy() for c in ("n_words", "doc_id", "root"))
-    bags = np.frombuffer(b"".join(docs["bag"].to_pylist()), "<u4").reshape(-1, BINS).astype(np.float32)
+    bags = np.stack([unpacked_counts(bag) for bag in docs["bag"].to_pylist()])
     home, ones = np.flatnonzero(~visits), np.ones(BINS, np.float32)
     homes, sizes = bags[home], n[home]
     earlier = None if closest else np.stack(docs["sketches"].to_numpy())[:, : docs["k"][0].as_py()]
@@ -245,70 +254,70 @@ def group_near_duplicates(docs: DataFrame, least: float = 0.8, doc_id: str = "do
     """
     number = F.col(doc_id).cast("long").alias("doc_id")
     rows = docs.select(number, F.col(text).cast("string").alias("text")).filter("doc_id IS NOT NULL")
+    groups = blocks.decided(docs.sparkSession, lambda: groups_of(rows, least), "near-groups")
+    return docs.select(number).join(groups, "doc_id", "left")
+
+
+def groups_of(rows: DataFrame, least: float) -> DataFrame:
+    """(doc_id, group_id), one row per id."""
+    spark = rows.sparkSession
     signed = blocks.landed(rows.mapInArrow(_signatures, "doc_id long, h1 long, h2 long, n_words long, sketches array<long>, bag binary"), "signatures")
     reps = signed.groupBy("h1", "h2").agg(F.min("doc_id").alias("rep"))
     texts = signed.join(reps.withColumnRenamed("rep", "doc_id"), ["h1", "h2", "doc_id"]).dropDuplicates(["doc_id", "h1", "h2"])
     members = signed.select("doc_id", "h1", "h2").distinct().join(reps, ["h1", "h2"]).select("doc_id", "rep")
+    one = members.groupBy("doc_id").agg(F.min("rep").alias("first"))
+    same_id = members.join(one, "doc_id").filter("rep <> first").select(F.col("rep").alias("a"), F.col("first").alias("b"))
 
     found = texts.select("doc_id", "n_words", F.posexplode("sketches").alias("k", "sketch"))
     several = found.groupBy("sketch").agg(F.count("*").alias("n")).filter("n > 1").select("sketch")
-    shared = blocks.landed(found.join(several, "sketch").withColumn("root", F.col("doc_id")), "near-sketches")
-    one = members.groupBy("doc_id").agg(F.min("rep").alias("first"))
-    links = members.join(one, "doc_id").filter("rep <> first").select(F.col("rep").alias("a"), F.col("first").alias("b"))
-
+    shared = blocks.landed(found.join(several, "sketch"), "near-sketches")
     short = F.transform("sketches", lambda x: F.pmod(x, F.lit((1 << 31) - 1)).cast("int"))
-    bags = texts.groupBy("doc_id").agg(F.max_by(F.struct("bag", short.alias("sketches")), "h1").alias("of")).select("doc_id", "of.*")
+    bags = texts.filter("bag IS NOT NULL").groupBy("doc_id").agg(F.max_by(F.struct("bag", short.alias("sketches")), "h1").alias("of")).select("doc_id", "of.*")
+
+    links = spark.createDataFrame([], "a long, b long")
     pairs, worth = blocks.landed(first_pairs(shared, least), "near-pairs"), True
     while worth:
-        new = blocks.landed(verified(pairs, rows, least), "near-links")
-        worth, links, shared = new.count() > WORTH * pairs.count(), links.unionByName(new), still_apart(shared, new)
+        new = blocks.decided(spark, lambda: verified(pairs, rows, least), "near-links")
+        worth = new.count() > WORTH * pairs.count()
+        links = blocks.decided(spark, lambda: components(links.unionByName(new)).select(F.col("node").alias("a"), F.col("root").alias("b")), "near-stars")
         # Close texts share many sketches, so a quarter of them is enough to find a close one for most.
         met = shared.filter("sketch % 4 = 0") if worth else shared
-        pairs = blocks.landed(remaining_pairs(met, bags, least, closest=worth), "near-pairs")
-    links = links.unionByName(verified(pairs, rows, least))
-
-    groups = one.join(components(links).withColumnRenamed("node", "first"), "first", "left").select("doc_id", F.coalesce("root", "first").alias("group_id"))
-    return docs.select(number).join(groups, "doc_id", "left")
+        pairs = blocks.decided(spark, lambda: remaining_pairs(grouped(met, links), bags, least, closest=worth), "near-pairs")
+    links = links.unionByName(verified(pairs, rows, least)).unionByName(same_id)
+    return one.join(components(links).withColumnRenamed("node", "first"), "first", "left").select("doc_id", F.coalesce("root", "first").alias("group_id"))
 
 
-def still_apart(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """Documents by sketch after the groups (``root``) that the links join became one; only sketches that several groups share.
-
-    Groups only grow, so a sketch that is left out never comes back.
-    """
-    root_of = shared.select("doc_id", "root").distinct()
-    ends = [root_of.select(F.col("doc_id").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab"]
-    joined = links.join(ends[0], "a").join(ends[1], "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).filter("a <> b")
-    grown = components(joined).select(F.col("node").alias("root"), F.col("root").alias("now"))
-    rows = shared.join(grown, "root", "left").withColumn("root", F.coalesce("now", "root")).drop("now")
-    several = rows.groupBy("sketch").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x <> y").select("sketch")
-    return blocks.landed(rows.join(several, "sketch", "left_semi"), "near-roots")
+def grouped(shared: DataFrame, stars: DataFrame) -> DataFrame:
+    """Documents by sketch with the group (``root``) that they belong to so far; ``stars`` links each joined document to its root."""
+    roots = stars.select(F.col("a").alias("doc_id"), F.col("b").alias("root"))
+    return shared.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
 
 
 def first_pairs(shared: DataFrame, least: float) -> DataFrame:
     """At most one pair (a, b) for each document ``b``: the smallest id that shares a sketch and is not too short or too long."""
-    first = F.min(F.struct(F.col("doc_id").alias("a"), F.col("n_words").alias("n"), F.col("root").alias("its")))
+    first = F.min(F.struct(F.col("doc_id").alias("a"), F.col("n_words").alias("n")))
     met = shared.join(shared.groupBy("sketch").agg(first.alias("of")).select("sketch", "of.*"), "sketch")
-    met = met.filter((F.col("root") != F.col("its")) & (F.least("n", "n_words") >= least * F.greatest("n", "n_words")))
+    met = met.filter((F.col("doc_id") != F.col("a")) & (F.least("n", "n_words") >= least * F.greatest("n", "n_words")))
     return met.groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a"))
 
 
 def remaining_pairs(shared: DataFrame, bags: DataFrame, least: float, closest: bool) -> DataFrame:
     """The pairs (a, b) of different groups that share a sketch and may be similar: all, or the closest one of each document.
 
-    The documents outside a sketch's largest group visit all others.  Both
-    sides are cut into parts, and each part of one meets each of the other.
+    The documents outside a sketch's largest group visit all others; a sketch
+    of one group has none.  Both sides are cut into parts, and each part of one
+    meets each of the other.
     """
     of_group = shared.groupBy("sketch", "root").agg(F.count("*").alias("n"))
-    sizes = of_group.groupBy("sketch").agg(F.sum("n").alias("all"), F.max(F.struct("n", "root")).alias("main"))
-    parts = [F.ceil(n / PART).cast("int").alias(name) for name, n in (("homes", F.col("all")), ("guests", F.col("all") - F.col("main.n")))]
-    rows = shared.join(sizes.select("sketch", F.col("main.root").alias("main"), *parts), "sketch")
-
-    def side(rows: DataFrame, own: str, other: str, visits: bool) -> DataFrame:
-        placed = rows.withColumn(own[:-1], F.pmod(F.xxhash64("doc_id"), F.col(own)).cast("int")).withColumn(other[:-1], F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return placed.select("sketch", "k", "home", "guest", "doc_id", "n_words", "root", F.lit(visits).alias("visits"))
-
-    met = side(rows, "homes", "guests", False).unionByName(side(rows.filter("root <> main"), "guests", "homes", True)).join(bags.drop("sketches") if closest else bags, "doc_id")
+    sizes = of_group.groupBy("sketch").agg(F.sum("n").alias("all"), F.max(F.struct("n", "root")).alias("main")).filter("all > main.n")
+    homes, guests = (F.ceil(n / PART).cast("int") for n in (F.col("all"), F.col("all") - F.col("main.n")))
+    rows = shared.join(sizes.select("sketch", F.col("main.root").alias("main"), homes.alias("homes"), guests.alias("guests")), "sketch")
+
+    roles = rows.withColumn("visits", F.explode(F.when(F.col("root") != F.col("main"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
+    own, other = F.when(F.col("visits"), F.col("guests")).otherwise(F.col("homes")), F.when(F.col("visits"), F.col("homes")).otherwise(F.col("guests"))
+    placed = roles.withColumn("mine", F.pmod(F.xxhash64("doc_id"), own).cast("int")).withColumn("theirs", F.explode(F.sequence(F.lit(0), other - 1)))
+    home, guest = F.when(F.col("visits"), F.col("theirs")).otherwise(F.col("mine")), F.when(F.col("visits"), F.col("mine")).otherwise(F.col("theirs"))
+    met = placed.select("sketch", "k", home.alias("home"), guest.alias("guest"), "doc_id", "n_words", "root", "visits").join(bags.drop("sketches") if closest else bags, "doc_id")
 
     def compare(docs: pa.Table) -> pa.Table:
         return possible_pairs(docs, least, closest)
