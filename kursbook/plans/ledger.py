@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kursbook.functions.dates import in_calendar, key_to_date
 from kursbook.functions.text import plain_decimal
+from kursbook.operators.content_history import ContentHistory
 from kursbook.operators.history import STAGED_COLUMNS, HistoryStore, current_rows, replay_history, stage_snapshot
 from kursbook.plans import rates
 from kursbook.session import new_state_dir
@@ -55,6 +56,14 @@ def merge_income_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.history()
 
 
+def receipt_history_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History of all batches in which receipts are recognised by their content, so that removed or re-sorted rows leave the others alone."""
+    store, rows = ContentHistory(spark, new_state_dir(spark, "content-history")), ledger(spark, data_dir)
+    for b in sorted(r.batch_id for r in rows.select("batch_id").distinct().collect()):
+        store.apply(stage_snapshot(rows.filter(F.col("batch_id") == b)), b)
+    return store.history()
+
+
 def history_as_of_batch(spark: SparkSession, data_dir: str, batch: int = 3) -> DataFrame:
     rows = current_rows(history(spark, data_dir), as_of_batch=batch)
     return rows.select(
