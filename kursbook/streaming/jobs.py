@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from kursbook.operators.history import HistoryStore, stage_snapshot
 from kursbook.operators.series import fill_forward
 from kursbook.operators.tables import VersionedTable
+from kursbook.operators.uploads import LATEST, arrived_rows, latest_announcements, workbook_states
 from kursbook.session import list_dirs, path_exists
 from kursbook.sources import rate_xml
 from kursbook.sources.tables import SCHEMAS
@@ -140,9 +141,6 @@ class UploadStream:
     largest written, however often a micro-batch is replayed.
     """
 
-    WORKBOOK = ["batch_id", "taxpayer_id", "source_file"]
-    LATEST = "struct<sent_at: timestamp_ntz, upload_id: bigint, row_count: int>"
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -161,25 +159,14 @@ class UploadStream:
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def follow_announcements(self, manifest: DataFrame) -> None:
-        self._follow("announced", manifest.groupBy(*self.WORKBOOK).agg(F.max(F.struct("sent_at", "upload_id", "row_count")).alias("latest")))
+        self._follow("announced", latest_announcements(manifest))
 
     def follow_ledger(self, ledger: DataFrame) -> None:
-        self._follow("arrived", ledger.groupBy(*self.WORKBOOK).agg(F.count("*").alias("arrived_rows")))
+        self._follow("arrived", arrived_rows(ledger))
 
     def completeness(self) -> DataFrame:
         """State of every workbook announced or arrived so far, and whether its whole batch is complete."""
-        announced = self._written("announced", f"latest {self.LATEST}").withColumn("arrived_rows", F.lit(0).cast("long"))
-        arrived = self._written("arrived", "arrived_rows bigint").withColumn("latest", F.lit(None).cast(self.LATEST))
-        books = announced.unionByName(arrived).groupBy(*self.WORKBOOK).agg(F.max("latest").alias("latest"), F.max("arrived_rows").alias("arrived_rows"))
-        expected, got = F.col("latest.row_count"), F.col("arrived_rows")
-        state = (
-            F.when(expected.isNull(), "unannounced")
-            .when(got == expected, "complete")
-            .when(got == 0, "missing")
-            .when(got < expected, "short")
-            .otherwise("excess")
-        )
-        books = books.select(*self.WORKBOOK, expected.alias("announced_rows"), "arrived_rows", state.alias("state"))
+        books = workbook_states(self._written("announced", f"latest {LATEST}"), self._written("arrived", "arrived_rows bigint"))
         batches = books.groupBy(F.col("batch_id").alias("_batch")).agg(F.min(F.col("state") == "complete").alias("batch_complete"))
         return books.join(batches, F.col("batch_id").eqNullSafe(F.col("_batch"))).drop("_batch")
 

@@ -64,6 +64,20 @@ def test_a_landed_url_is_not_fetched_again(spark):
     assert {r.url[-1]: r.body for r in again.collect()} == {name: f"<{name}/>" for name in "abcdefgh"}
 
 
+def test_a_failed_url_is_tried_again_up_to_the_limit(spark, tmp_path):
+    late, never, landing = tmp_path / "late.xml", tmp_path / "never.xml", str(tmp_path / "landing")
+    requests = spark.createDataFrame([(late.as_uri(),), (never.as_uri(),)], "url string")
+
+    def fetched():
+        return {r.url for r in fetch_documents(requests, "url", landing, partitions=2, max_attempts=2).collect() if r.body is not None}
+
+    assert fetched() == set()
+    late.write_text("<Rates/>")
+    assert fetched() == {late.as_uri()}
+    never.write_text("<Rates/>")
+    assert fetched() == {late.as_uri()}
+
+
 def test_ledger_stream_stopped_inside_a_batch_and_late_rows(spark, sf_small):
     source, state = tempfile.mkdtemp(prefix="late-src-"), tempfile.mkdtemp(prefix="late-state-")
     rows = pq.read_table(f"{sf_small}/income_book.parquet")
