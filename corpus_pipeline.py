@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kursbook.llm.blocks import landed
+from kursbook.llm.blocks import decided, landed
 from kursbook.llm.contamination import find_items
 from kursbook.llm.near_duplicates import group_near_duplicates
 from kursbook.llm.packing import pack_documents
 from kursbook.llm.quality import apply_quality_rules, toxic_documents, trusted_documents
 from kursbook.llm.repeated_lines import drop_shared_lines
-from kursbook.session import new_state_dir, scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,14 +25,6 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
-def decided(spark: SparkSession, ids: Callable[[], DataFrame], job: str) -> DataFrame:
-    """The ids that a step decides on, written out; the step's own intermediate data is deleted."""
-    path = new_state_dir(spark, job)
-    with scratch(spark):
-        ids().write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group.
 
