@@ -69,29 +69,38 @@ def assignments(text: str) -> Iterator[re.Match]:
                 ranges.append(m.span(m.lastgroup if m.lastgroup != "tag" else "body"))
 
 
+def best_scores(names: set[str], sources: dict[str, set[str]]) -> dict[str, float]:
+    """The highest score among the names that each name reaches, itself included; names that reach no sensitive one are left out.
+
+    Scores spread backwards from the most sensitive names (``sources`` holds, for each name, those it is assigned from), so each name is met once.
+    """
+    best: dict[str, float] = {}
+    for score, name in sorted(((name_score(name), name) for name in names), reverse=True):
+        todo = [name] if score else []
+        while todo:
+            name = todo.pop()
+            if name not in best:
+                best[name] = score
+                todo.extend(sources.get(name, ()))
+    return best
+
+
 def literal_spans(text: str, threshold: float) -> Iterator[tuple[str, int, int]]:
     """Literals whose best target name, directly or through other names, makes them likely secrets."""
-    literals: dict[str, list[tuple[int, int]]] = {}
-    aliases: dict[str, set[str]] = {}
+    literals: list[tuple[str, int, int]] = []
+    sources: dict[str, set[str]] = {}
     found = list(assignments(text))
     names = {m["name"] or m["tag"] for m in found}
     for m in found:
         name, group = m["name"] or m["tag"], m.lastgroup if m.lastgroup != "tag" else "body"
         if group == "bare" and (m["bare"] in names or not re.search(r"[0-9+/=]", m["bare"])):
-            aliases.setdefault(m["bare"], set()).add(name)
+            sources.setdefault(name, set()).add(m["bare"])
         else:
-            literals.setdefault(name, []).append(m.span(group))
-    for name, spans in literals.items():
-        reached, todo = {name}, [name]
-        while todo:
-            for target in aliases.get(todo.pop(), ()):
-                if target not in reached:
-                    reached.add(target)
-                    todo.append(target)
-        score = max(map(name_score, reached))
-        for start, end in spans if score else ():
-            if end - start >= 6 and score * randomness(text[start:end]) >= threshold:
-                yield "literal", start, end
+            literals.append((name, *m.span(group)))
+    scores = best_scores(names, sources)
+    for name, start, end in literals:
+        if end - start >= 6 and name in scores and scores[name] * randomness(text[start:end]) >= threshold:
+            yield "literal", start, end
 
 
 def scan(text: str, threshold: float = 0.5) -> list[tuple[str, int, int]]:
