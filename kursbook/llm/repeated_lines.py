@@ -4,8 +4,8 @@ The index holds one entry per line key: in how many documents it was seen
 and the largest document id.  Documents arrive in batches.  A batch drops
 the keys that the runs have settled already (a merge anti-join against each
 run) and adds the rest as a run of its own; runs of one level are compacted
-into one of the next.  Runs are bucketed and sorted by key, so neither the
-anti-joins nor the compaction shuffle them.
+into one of the next.  Runs are bucketed and sorted by key, so the
+anti-joins do not shuffle them.
 """
 
 from __future__ import annotations
@@ -75,13 +75,27 @@ class LineRuns:
 
     @staticmethod
     def _compacted(runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, runs).groupBy(*KEY).agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
+        # Spark 4.1 takes a union of bucketed tables for bucketed too, though equal keys lie in different partitions of it, and
+        # leaves out a shuffle by the same columns in the same order.
+        return reduce(DataFrame.unionByName, runs).repartition(*reversed(KEY)).groupBy(*KEY).agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
 
     def settled_keys(self) -> DataFrame:
         """Every key that reached the settled count, with the largest document id holding it."""
         return self._compacted([run for level in self.levels for run in level]).filter(F.col("n_docs") >= self.settled)
 
 
+def with_shared_keys(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """``lines`` joined with the ``shared`` keys.
+
+    Keys with more documents than a tenth of an even task's lines are broadcast, so their lines stay where they are; there are at most
+    ten of them for each shuffle partition.  The rest is shuffled by key.
+    """
+    many = lines.count() / (10 * blocks.shard_count(lines))
+    common = F.broadcast(shared.filter(F.col("n_docs") > many))
+    rest = lines.join(common, KEY, "left_anti").join(shared.filter(F.col("n_docs") <= many), KEY)
+    return lines.join(common, KEY).unionByName(rest)
+
+
 def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, batches: int = 6, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with shared lines cut out of the text, and ``n_lines`` and ``n_dropped``.
 
@@ -102,7 +116,8 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 3, min_chars: int = 20, b
     runs = LineRuns(docs.sparkSession, min_docs)
     for k in range(batches):
         runs.add(seen.filter(F.col("batch") == k).drop("batch"))
-    cut = lines.join(runs.settled_keys(), KEY).filter(F.col("doc") < F.col("last_doc")).groupBy("doc", "whole").agg(F.collect_set("at").alias("cut"))
+    shared = with_shared_keys(lines, blocks.landed(runs.settled_keys(), "shared-lines"))
+    cut = shared.filter(F.col("doc") < F.col("last_doc")).groupBy("doc", "whole").agg(F.collect_set("at").alias("cut"))
 
     rows = docs.select(F.struct("*").alias("row"), number.alias("doc"), whole.alias("whole")).join(cut, ["doc", "whole"], "left")
     body = F.coalesce(F.col("row")[text], F.lit(""))
