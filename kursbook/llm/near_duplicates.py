@@ -35,8 +35,8 @@ MULTIPLIERS = np.random.Generator(np.random.PCG64(3)).integers(1, 1 << 63, SKETC
 SALT = np.uint64(0xC2B2AE3D27D4EB4F)
 #: Words aligned at once; longer texts are aligned in stretches of this length.
 STRETCH = 1 << 15
-#: Words are counted in so many hashed bins.
-BINS = 256
+#: Words are counted in so many hashed bins, and in coarser ones for a first look at many documents.
+BINS, COARSE = 4096, 256
 #: Documents of one sketch are compared in parts of about this size, two parts at a time.
 PART = 4096
 #: Rounds of single alignments go on while this share of them finds a near-duplicate; the complete comparison does the rest.
@@ -77,13 +77,18 @@ def order_sketches(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def packed_counts(counts: np.ndarray) -> bytes:
-    """Word counts in as few bytes each as the largest needs."""
-    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+def packed_counts(bins: np.ndarray) -> bytes:
+    """Number of words in each bin, from the bin of every word: as gaps between the sorted bins, or as counts if the words outnumber the bins."""
+    dense = len(bins) > BINS
+    values = np.bincount(bins, minlength=BINS) if dense else np.diff(np.sort(bins), prepend=0)
+    values = values.astype(np.min_scalar_type(values.max()))
+    return bytes([dense, values.itemsize]) + values.tobytes()
 
 
 def unpacked_counts(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"u{len(data) // BINS}").astype(np.float32)
+    dense, size = data[:2]
+    values = np.frombuffer(data, f"u{size}", offset=2)
+    return (values if dense else np.bincount(np.cumsum(values, dtype=np.int64), minlength=BINS)).astype(np.float32)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,10 +106,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sketches: list = [None] * len(n_words)
             bags: list = [None] * len(n_words)
             if len(has):
-                bins = (mixed(words) >> np.uint64(56)).astype(np.int64)
+                bins = (mixed(words) % np.uint64(BINS)).astype(np.int64)
                 for i, sketch in zip(has, order_sketches(occurrence_labelled(keys, text), starts)):
                     sketches[i] = sketch
-                    bags[i] = packed_counts(np.bincount(bins[firsts[i] : firsts[i + 1]], minlength=BINS))
+                    bags[i] = packed_counts(bins[firsts[i] : firsts[i + 1]])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(row, len(n_words)), *map(pa.array, wholes), pa.array(n_words), pa.array(sketches, pa.list_(pa.int64())), pa.array(bags, pa.binary())],
                 ["doc_id", "h1", "h2", "n_words", "sketches", "bag"],
@@ -115,13 +120,15 @@ def possible_pairs(docs: pa.Table, least: float, closest: bool) -> pa.Table:
     """(guest, home, share): documents of different groups whose word counts allow the similarity, and the share that they allow.
 
     With ``closest``, every guest gets the one document that may be most
-    similar.  Otherwise a pair counts at the first sketch that it shares only.
+    similar.  Otherwise a pair counts at the first sketch that it shares only,
+    and the finer word counts must allow the similarity too.
     """
     docs = docs.sort_by("n_words")
     visits = docs["visits"].to_numpy()
     n, ids, roots = (docs[c].to_numpy() for c in ("n_words", "doc_id", "root"))
-    bags = np.stack([unpacked_counts(bag) for bag in docs["bag"].to_pylist()])
-    home, ones = np.flatnonzero(~visits), np.ones(BINS, np.float32)
+    packed = docs["bag"].to_pylist()
+    bags = np.stack([unpacked_counts(bag).reshape(COARSE, -1).sum(axis=1) for bag in packed])
+    home, ones = np.flatnonzero(~visits), np.ones(COARSE, np.float32)
     homes, sizes = bags[home], n[home]
     earlier = None if closest else np.stack(docs["sketches"].to_numpy())[:, : docs["k"][0].as_py()]
     found = []
@@ -133,6 +140,8 @@ def possible_pairs(docs: pa.Table, least: float, closest: bool) -> pa.Table:
             keep = keep[[share[keep].argmax()]]
         elif len(keep):
             keep = keep[~(earlier[home[at][keep]] == earlier[i]).any(axis=1)]
+            own = unpacked_counts(packed[i])
+            keep = [k for k in keep if np.minimum(own, unpacked_counts(packed[home[at][k]])).sum() >= least * max(n[i], sizes[at][k])]
         found += [(ids[i], ids[home[at][k]], share[k]) for k in keep]
     guest, other, share = zip(*found) if found else ([], [], [])
     return pa.table([pa.array(guest, pa.int64()), pa.array(other, pa.int64()), pa.array(share, pa.float64())], ["guest", "home", "share"])

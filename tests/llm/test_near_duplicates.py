@@ -49,6 +49,13 @@ def test_groups_equal_the_alignment_of_all_pairs(spark, monkeypatch):
     assert dict(near_duplicates.group_near_duplicates(frame).collect()) == dict(enumerate(root))
 
 
+def test_word_counts_survive_packing():
+    r = np.random.default_rng(3)
+    for n in (1, 5, 300, near_duplicates.BINS, near_duplicates.BINS + 1, 100_000):
+        for bins in (r.integers(0, near_duplicates.BINS, n), np.full(n, near_duplicates.BINS - 1)):
+            assert (near_duplicates.unpacked_counts(near_duplicates.packed_counts(bins)) == np.bincount(bins, minlength=near_duplicates.BINS)).all()
+
+
 def test_most_pairs_at_the_threshold_are_found(spark):
     r = random.Random(12)
     rows = []
