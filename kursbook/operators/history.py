@@ -8,12 +8,11 @@ batch that opened it and the batch that closed it (NULL while open).
 
 Two equivalent ways build the history:
 
-* ``apply_snapshot`` merges one staged batch into the open versions; a
-  ``HistoryStore`` runs it batch by batch, writing each batch's new
-  versions and closures to their own folders, so a stopped load resumes
-  from the last completed batch;
+* a ``HistoryStore`` merges one batch after the other into the open
+  versions and writes the outcome to a folder per batch, so a stopped load
+  resumes from the last completed batch;
 * ``replay_history`` derives the whole history of many batches in one
-  pass: one shuffle by natural key and a window over each key's batches.
+  pass: one shuffle by receipt day and a window over each key's batches.
 """
 
 from __future__ import annotations
@@ -22,14 +21,13 @@ from collections import Counter
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kursbook.functions.dates import CALENDAR_END, CALENDAR_START, date_key, in_calendar
 from kursbook.functions.keys import natural_key, version_key
-from kursbook.session import list_dirs, path_exists
+from kursbook.session import path_exists
 from kursbook.sources.tables import MONEY, RATE
 
 STAGED_COLUMNS = [
@@ -60,30 +58,52 @@ HISTORY_COLUMNS = [
     "exchange_rate",
 ]
 
-VERSION_SCHEMA = T.StructType(
+ROWS_PER_TASK = 500_000
+
+#: A receipt's identity and its tracked values; both keys are hashes of these.
+RECEIPT = ["taxpayer_id", "date_id", "lot_order"]
+VALUES = ["income_usd", "exchange_date_id", "exchange_value", "exchange_rate"]
+
+#: Versions as a store keeps them; ``uploaded`` is set where the batch's upload holds the receipt.
+STORED = T.StructType(
     [
-        T.StructField("history_id", T.LongType()),
-        T.StructField("natural_key", T.StringType()),
-        T.StructField("version_key", T.StringType()),
         T.StructField("taxpayer_id", T.LongType()),
         T.StructField("date_id", T.IntegerType()),
         T.StructField("lot_order", T.IntegerType()),
+        T.StructField("history_id", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("end_batch_id", T.LongType()),
         T.StructField("income_usd", MONEY),
         T.StructField("exchange_date_id", T.IntegerType()),
         T.StructField("exchange_value", MONEY),
         T.StructField("exchange_rate", RATE),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-CLOSURE_SCHEMA = T.StructType(
-    [
-        T.StructField("natural_key", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("end_batch_id", T.LongType()),
+        T.StructField("uploaded", T.BooleanType()),
     ]
 )
 
 
+def dated_receipts(ledger: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END, keep: list[str] | None = None) -> DataFrame:
+    """Ledger rows with a receipt day in the calendar, their days as keys; ``keep`` lists extra columns to carry."""
+    receipt_day = F.to_date("receipt_date")
+    sale_day = F.to_date("exchange_date")
+    return ledger.filter(in_calendar(receipt_day, start, end)).select(
+        "entry_id",
+        "batch_id",
+        "taxpayer_id",
+        *(keep or []),
+        date_key(receipt_day).alias("date_id"),
+        F.when(in_calendar(sale_day, start, end), date_key(sale_day)).alias("exchange_date_id"),
+        "income_usd",
+        "exchange_value",
+        "exchange_rate",
+    )
+
+
+def deal_by_day(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Rows dealt by taxpayer and day over as many tasks as ``n_rows`` need, so that a task's share does not grow with the ledger."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK), "taxpayer_id", "date_id")
+
+
 def stage_snapshot(
     ledger: DataFrame,
     start: dt.date = CALENDAR_START,
@@ -95,27 +115,15 @@ def stage_snapshot(
 
     Rows whose receipt day is NULL or outside the calendar are dropped.
     ``lot_order`` numbers one taxpayer's receipts of one day from 1 in
-    load order (``entry_id``); the window is partitioned by batch, taxpayer
-    and day, so even a taxpayer holding a large share of the ledger is
-    spread over many partitions.  ``keep`` lists extra columns to carry.
+    load order (``entry_id``).  Rows are dealt by taxpayer and day, so even a
+    taxpayer holding a large share of the ledger is spread over many
+    partitions, and what follows a receipt through the batches needs no
+    further shuffle.  ``keep`` lists extra columns to carry.
     """
-    keep = keep or []
-    receipt_day = F.to_date("receipt_date")
-    sale_day = F.to_date("exchange_date")
-    rows = ledger.filter(in_calendar(receipt_day, start, end)).select(
-        "entry_id",
-        "batch_id",
-        "taxpayer_id",
-        *keep,
-        date_key(receipt_day).alias("date_id"),
-        F.when(in_calendar(sale_day, start, end), date_key(sale_day)).alias("exchange_date_id"),
-        "income_usd",
-        "exchange_value",
-        "exchange_rate",
-    )
+    c = F.col
+    rows = dated_receipts(ledger, start, end, keep).repartition("taxpayer_id", "date_id")
     lots = Window.partitionBy("batch_id", "taxpayer_id", "date_id").orderBy("entry_id")
     rows = rows.withColumn("lot_order", F.row_number().over(lots).cast("int"))
-    c = F.col
     return rows.withColumn("natural_key", natural_key(c("taxpayer_id"), c("date_id"), c("lot_order"))).withColumn(
         "version_key",
         version_key(
@@ -131,82 +139,54 @@ def stage_snapshot(
     )
 
 
-OPEN_PREFIX = "_o_"
+def with_keys(versions: DataFrame, money_scale: int = 2) -> DataFrame:
+    """Adds ``natural_key`` and ``version_key``."""
+    return versions.withColumn("natural_key", natural_key(*map(F.col, RECEIPT))).withColumn("version_key", version_key(*map(F.col, [*RECEIPT, *VALUES]), money_scale))
 
 
-def full_merge(open_versions: DataFrame, staged: DataFrame, scope: str = "all") -> tuple[DataFrame, DataFrame | None]:
-    """Open versions and staged rows side by side on the natural key.
+def merge_upload(open_versions: DataFrame, upload: DataFrame, batch_id: int, scope: str = "all", money_scale: int = 2) -> DataFrame:
+    """The versions open after a non-empty upload and those that it closes, as ``STORED`` rows.
 
-    One full outer join.  Returns the joined rows (the open version's
-    columns prefixed, ``_changed`` set where a version opens or closes) and,
-    for ``scope="window"``, the open versions left outside the snapshot's
-    date range (they can neither match nor close).  With ``scope="all"``
-    any open key missing from the snapshot closes, whatever its date.
+    ``upload`` holds staged rows, or those of ``dated_receipts``: lots are then
+    numbered here, and one shuffle by taxpayer and day does both.  An open
+    version whose receipt is absent from the upload, or present with other
+    values, closes; a row that is new or changed opens a version.  With
+    ``scope="window"`` versions dated outside the upload's days stay open.
     """
-    outside = None
+    absent_closes = F.lit(True)
     if scope == "window":
-        bounds = staged.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi")).first()
-        inside = F.col("date_id").between(bounds.lo, bounds.hi)
-        outside = open_versions.filter(~inside)
-        open_versions = open_versions.filter(inside)
+        bounds = upload.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi")).first()
+        absent_closes = F.col("date_id").between(bounds.lo, bounds.hi)
     elif scope != "all":
         raise ValueError(f"unknown delete scope {scope!r}")
-    o = open_versions.select(
-        F.col("natural_key"),
-        F.col("version_key").alias("_open_vk"),
-        F.col("batch_id").alias("_open_batch"),
-        *[F.col(f.name).alias(OPEN_PREFIX + f.name) for f in VERSION_SCHEMA.fields if f.name not in ("natural_key", "version_key", "batch_id")],
-    )
-    s = staged.select(*[c for c in staged.columns if c != "batch_id"]).withColumn("_staged", F.lit(True))
-    j = o.join(s, "natural_key", "full_outer")
-    changed = F.col("_open_vk").isNull() | F.col("_staged").isNull() | (F.col("_open_vk") != F.col("version_key"))
-    return j.withColumn("_changed", changed), outside
-
-
-def merge_frame(open_versions: DataFrame, staged: DataFrame, scope: str = "all") -> DataFrame:
-    """The change set: joined rows of keys whose version opens or closes."""
-    j, _ = full_merge(open_versions, staged, scope)
-    return j.filter("_changed")
-
-
-def open_after(j: DataFrame, outside: DataFrame | None, batch_id: int) -> DataFrame:
-    """Versions open after the batch: unchanged open versions, new versions, and those outside the window."""
-    kept = j.filter(F.col("_staged") & ~F.col("_changed")).select(
-        *[
-            F.col(f.name) if f.name in ("natural_key", "version_key") else F.col("_open_batch").alias("batch_id") if f.name == "batch_id" else F.col(OPEN_PREFIX + f.name).alias(f.name)
-            for f in VERSION_SCHEMA.fields
-        ]
-    )
-    new_versions, _ = split_merge(j.filter("_changed"), batch_id)
-    out = kept.unionByName(new_versions.select(*kept.columns))
-    return out if outside is None else out.unionByName(outside.select(*kept.columns))
-
-
-def split_merge(j: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """``(new_versions, closures)`` of a merge frame for batch ``batch_id``."""
-    closures = j.filter(F.col("_open_vk").isNotNull()).select(
-        "natural_key", F.col("_open_batch").alias("batch_id"), F.lit(batch_id).cast("long").alias("end_batch_id")
-    )
-    new_versions = j.filter(F.col("_staged")).select(
-        F.col("entry_id").alias("history_id"),
-        *[f.name for f in VERSION_SCHEMA.fields if f.name not in ("history_id", "batch_id")],
-        F.lit(batch_id).cast("long").alias("batch_id"),
-    )
-    return new_versions, closures
-
-
-def apply_snapshot(open_versions: DataFrame, staged: DataFrame, batch_id: int, scope: str = "all") -> tuple[DataFrame, DataFrame]:
-    """Merge one non-empty staged snapshot into the open versions.
-
-    Returns ``(new_versions, closures)``.  An open version whose key is
-    absent from the snapshot, or present with another content key, closes
-    in this batch; a staged row that is new or changed opens a version.
-    Unchanged rows produce nothing.  One full outer join on the natural key.
-    """
-    return split_merge(merge_frame(open_versions, staged, scope), batch_id)
-
-
-def replay_history(staged: DataFrame) -> DataFrame:
+    this, none = F.lit(batch_id).cast("long"), F.lit(None)
+    numbered = "lot_order" in upload.columns
+    was = open_versions.select(*RECEIPT, "history_id", "batch_id", *VALUES, F.lit(False).alias("new"))
+    lot = F.col("lot_order") if numbered else none.cast("int").alias("lot_order")
+    rows = upload.select("taxpayer_id", "date_id", lot, F.col("entry_id").alias("history_id"), this.alias("batch_id"), *VALUES, F.lit(True).alias("new"))
+    rows = deal_by_day(was.unionByName(rows), 2 * upload.count())
+    if not numbered:
+        place = F.row_number().over(Window.partitionBy("taxpayer_id", "date_id", "new").orderBy("history_id"))
+        rows = rows.withColumn("lot_order", F.when(F.col("new"), place).otherwise(F.col("lot_order")).cast("int"))
+    version = F.struct("history_id", "batch_id", *VALUES)
+    receipts = rows.groupBy(*RECEIPT).agg(F.max(F.when(~F.col("new"), version)).alias("was"), F.max(F.when(F.col("new"), version)).alias("row"))
+
+    in_upload, was_open = F.col("row").isNotNull(), F.col("was").isNotNull()
+    same = in_upload & was_open
+    for c in VALUES:
+        old, new = F.col(f"was.{c}"), F.col(f"row.{c}")
+        same &= old.eqNullSafe(new) if c == "exchange_date_id" else F.round(old, money_scale).eqNullSafe(F.round(new, money_scale))
+
+    def stored(side: str, end: F.Column) -> F.Column:
+        return F.struct(*[F.col(f"{side}.{c}").alias(c) for c in ("history_id", "batch_id", *VALUES)], end.cast("long").alias("end_batch_id"), in_upload.alias("uploaded"))
+
+    stays = same | (~in_upload & ~absent_closes)
+    versions = F.array(F.when(stays, stored("was", none)), F.when(was_open & ~stays, stored("was", this)), F.when(in_upload & ~same, stored("row", none)))
+    out = receipts.select(*RECEIPT, F.explode(F.array_compact(versions)).alias("v")).select(*RECEIPT, "v.*")
+    return out.select(*STORED.names)
+
+
+def replay_history(staged: DataFrame, receipts: DataFrame | None = None) -> DataFrame:
     """The full history of many staged batches in one pass.
 
     Batches are applied in ``batch_id`` order and empty batches change
@@ -215,15 +195,16 @@ def replay_history(staged: DataFrame) -> DataFrame:
     the previous non-empty batch with the same content key; a version ends
     in the non-empty batch after the last batch of its run.  A version's
     values are those of the row that opened it, and its ``history_id`` is
-    that row's load-order id, unique and increasing with creation.
+    that row's load-order id, unique and increasing with creation.  The batches
+    are read from ``receipts``, the rows behind ``staged``, where given: that spares a shuffle.
     """
-    seq = staged.select("batch_id").distinct()
+    seq = (staged if receipts is None else receipts).select("batch_id").distinct()
     order = Window.orderBy("batch_id")
     seq = seq.select(
         "batch_id", F.lag("batch_id").over(order).alias("_prev_nonempty"), F.lead("batch_id").over(order).alias("_next_nonempty")
     )
     rows = staged.join(F.broadcast(seq), "batch_id")
-    w = Window.partitionBy("natural_key").orderBy("batch_id")
+    w = Window.partitionBy(*RECEIPT).orderBy("batch_id")
     starts = (
         F.lag("batch_id").over(w).isNull()
         | (F.lag("batch_id").over(w) != F.col("_prev_nonempty"))
@@ -231,14 +212,9 @@ def replay_history(staged: DataFrame) -> DataFrame:
     )
     rows = rows.withColumn("_start", F.when(starts, 1).otherwise(0))
     rows = rows.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    first = F.min_by
-    agg = rows.groupBy("natural_key", "_run").agg(
-        F.min("batch_id").alias("batch_id"),
-        F.max_by("_next_nonempty", "batch_id").alias("end_batch_id"),
-        *[first(c, "batch_id").alias(c) for c in ("entry_id", "version_key", "taxpayer_id", "date_id", "lot_order",
-                                                   "income_usd", "exchange_date_id", "exchange_value", "exchange_rate")],
-    )
-    return agg.withColumnRenamed("entry_id", "history_id").select(*HISTORY_COLUMNS)
+    first = F.min_by(F.struct("entry_id", "natural_key", "version_key", *VALUES), "batch_id")
+    agg = rows.groupBy(*RECEIPT, "_run").agg(F.min("batch_id").alias("batch_id"), F.max_by("_next_nonempty", "batch_id").alias("end_batch_id"), first.alias("_first"))
+    return agg.select("*", "_first.*").withColumnRenamed("entry_id", "history_id").select(*HISTORY_COLUMNS)
 
 
 def current_rows(history: DataFrame, as_of_batch: int | None = None) -> DataFrame:
@@ -251,26 +227,24 @@ def current_rows(history: DataFrame, as_of_batch: int | None = None) -> DataFram
 
 
 class HistoryStore:
-    """Type-2 history kept as per-batch folders below ``root``.
-
-    For every applied batch b the store writes, once:
+    """Type-2 history kept as one folder per batch below ``root``.
 
-    * ``staged/batch_id=b``: the batch's staged snapshot;
-    * ``changes/batch_id=b``: its change set, the staged rows and open
-      versions whose keys changed, side by side (a row with staged values
-      opens a version, a row with an open version closes it);
-    * ``open/batch_id=b``: the versions open after b, so the next batch and
-      the facts read the current state without joining the whole history.
+    ``after=b`` holds the versions open after batch b and those that it
+    closed, so the next batch and the facts read the current state without
+    joining the whole history.  Keys are hashes of stored columns and are
+    made on reading.
 
     ``applied`` records completed batches and is appended last, so a batch
     that stopped half way is simply run again; no folder of a completed
-    batch is rewritten unless the store is rewound to before it.
+    batch is rewritten unless the store is rewound to before it.  Amounts
+    equal at ``money_scale`` decimals are the same.
     """
 
-    def __init__(self, spark: SparkSession, root: str, scope: str = "all"):
+    def __init__(self, spark: SparkSession, root: str, scope: str = "all", money_scale: int = 2):
         self.spark = spark
         self.root = root.rstrip("/")
         self.scope = scope
+        self.money_scale = money_scale
         self._applied: set[int] | None = None
 
     @property
@@ -281,8 +255,10 @@ class HistoryStore:
     def rewound_path(self) -> str:
         return f"{self.root}/rewound"
 
-    def _path(self, kind: str, batch_id: int) -> str:
-        return f"{self.root}/{kind}/batch_id={batch_id}"
+    def _read(self, batches: list[int]) -> DataFrame:
+        if not batches:
+            return self.spark.createDataFrame([], STORED)
+        return self.spark.read.schema(STORED).parquet(*[f"{self.root}/after={b}" for b in batches])
 
     def applied_batches(self) -> list[int]:
         """Completed batch ids (read once, then kept up to date by ``apply``)."""
@@ -302,89 +278,43 @@ class HistoryStore:
             self.spark.createDataFrame([(b,) for b in later], "batch_id long").coalesce(1).write.mode("append").parquet(self.rewound_path)
             self._applied -= set(later)
 
-    def _written(self, kind: str, below: int | None = None) -> list[int]:
-        done = set(self.applied_batches())
-        out = []
-        for name in list_dirs(self.spark, f"{self.root}/{kind}"):
-            if name.startswith("batch_id="):
-                b = int(name.split("=", 1)[1])
-                if b in done and (below is None or b < below):
-                    out.append(b)
-        return sorted(out)
-
-    def changes(self, below: int | None = None) -> DataFrame | None:
-        batches = self._written("changes", below)
-        if not batches:
-            return None
-        base = f"{self.root}/changes"
-        return self.spark.read.option("basePath", base).parquet(*[f"{base}/batch_id={b}" for b in batches])
-
-    def versions(self, below: int | None = None) -> DataFrame:
-        """Every version opened by a completed batch."""
-        ch = self.changes(below)
-        if ch is None:
-            return self.spark.createDataFrame([], VERSION_SCHEMA)
-        return ch.filter(F.col("_staged")).select(
-            F.col("entry_id").alias("history_id"),
-            *[f.name for f in VERSION_SCHEMA.fields if f.name not in ("history_id", "batch_id")],
-            F.col("batch_id").cast("long").alias("batch_id"),
-        )
-
-    def closures(self, below: int | None = None) -> DataFrame:
-        """(natural_key, batch_id, end_batch_id) of every version closed by a completed batch."""
-        ch = self.changes(below)
-        if ch is None:
-            return self.spark.createDataFrame([], CLOSURE_SCHEMA)
-        return ch.filter(F.col("_open_vk").isNotNull()).select(
-            "natural_key", F.col("_open_batch").alias("batch_id"), F.col("batch_id").cast("long").alias("end_batch_id")
-        )
+    def _below(self, below: int | None) -> list[int]:
+        return [b for b in self.applied_batches() if below is None or b < below]
+
+    def _open(self, below: int | None = None) -> DataFrame:
+        return self._read(self._below(below)[-1:]).filter("end_batch_id IS NULL")
 
     def history(self, below: int | None = None) -> DataFrame:
         """All versions of completed batches, with ``end_batch_id``."""
-        return self.versions(below).join(self.closures(below), ["natural_key", "batch_id"], "left").select(*HISTORY_COLUMNS)
+        closed = self._read(self._below(below)).filter("end_batch_id IS NOT NULL")
+        return with_keys(closed.unionByName(self._open(below)), self.money_scale).select(*HISTORY_COLUMNS)
 
     def open_versions(self, below: int | None = None) -> DataFrame:
         """Versions open after the last completed batch before ``below`` (all batches when None)."""
-        batches = self._written("open", below)
-        if not batches:
-            return self.spark.createDataFrame([], VERSION_SCHEMA)
-        return self.spark.read.schema(VERSION_SCHEMA).parquet(self._path("open", batches[-1]))
-
-    def apply(self, staged: DataFrame, batch_id: int, batch_row: DataFrame | None = None) -> bool:
-        """Apply one batch's staged snapshot; returns False when it was already applied.
-
-        The snapshot is written first, so the merge reads it from storage
-        rather than recomputing it.  One full outer join, persisted, gives
-        both the change set and the versions open afterwards (a lost
-        executor recomputes it from the written inputs).  An empty snapshot
-        changes nothing: no change set is written and the open versions stay
-        those of the previous batch.
+        return with_keys(self._open(below), self.money_scale).select(*[c for c in HISTORY_COLUMNS if c != "end_batch_id"])
+
+    def apply(self, upload: DataFrame, batch_id: int, batch_row: DataFrame | None = None) -> bool:
+        """Apply one batch's upload (see ``merge_upload``); returns False when it was already applied.
+
+        An empty upload changes nothing: the versions open before stay open.
         """
         if batch_id in self.applied_batches():
             return False
-        staged_path = self._path("staged", batch_id)
-        staged.write.mode("overwrite").parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
-        if not staged.isEmpty():
-            j, outside = full_merge(self.open_versions(batch_id), staged, self.scope)
-            j = j.persist(StorageLevel.MEMORY_AND_DISK)
-            j.filter("_changed").write.mode("overwrite").parquet(self._path("changes", batch_id))
-            open_after(j, outside, batch_id).write.mode("overwrite").parquet(self._path("open", batch_id))
-            j.unpersist()
+        path, before = f"{self.root}/after={batch_id}", self._open(batch_id)
+        merge_upload(before, upload, batch_id, self.scope, self.money_scale).write.mode("overwrite").option("compression", "zstd").parquet(path)
+        if self._read([batch_id]).filter("uploaded").isEmpty():
+            before.withColumn("uploaded", F.lit(False)).write.mode("overwrite").option("compression", "zstd").parquet(path)
         if batch_row is None:
             batch_row = self.spark.createDataFrame([(batch_id,)], "batch_id long")
         batch_row.write.mode("append").parquet(self.applied_path)
-        self.applied_batches()
         self._applied.add(batch_id)
         return True
 
-    def staged(self, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(self._path("staged", batch_id))
+    def changed(self, batch_id: int) -> DataFrame:
+        """The versions that one batch opened or, with an ``end_batch_id``, closed."""
+        rows = self._read([batch_id]) if batch_id in self.applied_batches() else self._read([])
+        return with_keys(rows.filter((F.col("batch_id") == batch_id) | (F.col("end_batch_id") == batch_id)), self.money_scale)
 
-    def opened_closed(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Rows of the versions opened and of those closed by one batch."""
-        if batch_id not in self._written("changes"):
-            empty = self.spark.createDataFrame([], "natural_key string")
-            return empty, empty
-        ch = self.spark.read.parquet(self._path("changes", batch_id))
-        return ch.filter(F.col("_staged")).select("natural_key"), ch.filter(F.col("_open_vk").isNotNull()).select("natural_key")
+    def staged_receipts(self, batch_id: int) -> DataFrame:
+        """Identity of every receipt in one batch's upload."""
+        return self._read([batch_id]).filter("uploaded AND end_batch_id IS NULL").select(*RECEIPT)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kursbook.functions.dates import in_calendar, key_to_date
 from kursbook.functions.text import plain_decimal
 from kursbook.operators.content_history import ContentHistory
-from kursbook.operators.history import STAGED_COLUMNS, HistoryStore, current_rows, replay_history, stage_snapshot
+from kursbook.operators.history import STAGED_COLUMNS, HistoryStore, current_rows, dated_receipts, replay_history, stage_snapshot
 from kursbook.plans import rates
 from kursbook.session import new_state_dir
 from kursbook.sources.tables import read_table
@@ -27,7 +27,7 @@ def staged_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of all batches, derived in one pass over the staged ledger."""
-    return replay_history(staged_all(spark, data_dir))
+    return replay_history(staged_all(spark, data_dir), dated_receipts(ledger(spark, data_dir)))
 
 
 def stage_income_snapshot(spark: SparkSession, data_dir: str, batch: int = LAST_BATCH) -> DataFrame:
@@ -45,8 +45,8 @@ def load_history(spark: SparkSession, data_dir: str, state_dir: str) -> HistoryS
     store = HistoryStore(spark, state_dir)
     batches = read_table(spark, data_dir, "batches")
     for b in batch_ids(spark, data_dir):
-        staged = stage_snapshot(ledger(spark, data_dir).filter(F.col("batch_id") == b))
-        store.apply(staged, b, batches.filter(F.col("batch_id") == b))
+        receipts = dated_receipts(ledger(spark, data_dir).filter(F.col("batch_id") == b))
+        store.apply(receipts, b, batches.filter(F.col("batch_id") == b))
     return store
 
 
@@ -60,7 +60,7 @@ def receipt_history_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """History of all batches in which receipts are recognised by their content, so that removed or re-sorted rows leave the others alone."""
     store, rows = ContentHistory(spark, new_state_dir(spark, "content-history")), ledger(spark, data_dir)
     for b in sorted(r.batch_id for r in rows.select("batch_id").distinct().collect()):
-        store.apply(stage_snapshot(rows.filter(F.col("batch_id") == b)), b)
+        store.apply(dated_receipts(rows.filter(F.col("batch_id") == b)), b)
     return store.history()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kursbook.operators.history import HistoryStore, stage_snapshot
+from kursbook.operators.history import HistoryStore, dated_receipts
 from kursbook.operators.series import fill_forward
 from kursbook.operators.tables import VersionedTable
 from kursbook.operators.uploads import LATEST, arrived_rows, latest_announcements, workbook_states
@@ -116,7 +116,7 @@ class IncomeStream:
         ready = seen if final else seen[:-1]
         for b in ready:
             if b not in done:
-                self.history.apply(stage_snapshot(self.landed(b)), b)
+                self.history.apply(dated_receipts(self.landed(b)), b)
 
     def process(self, rows: DataFrame, epoch_id: int) -> None:
         rows.write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.landing}/epoch={epoch_id}")

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from kursbook.operators import income
-from kursbook.operators.history import HistoryStore, current_rows, replay_history, stage_snapshot
+from kursbook.operators.history import HistoryStore, current_rows, dated_receipts, merge_upload, replay_history, stage_snapshot
 from kursbook.plans.rates import daily_rates_from
 from kursbook.sources.tables import SCHEMAS
 
@@ -122,3 +122,21 @@ def test_window_scope_keeps_absent_keys_outside_the_snapshot_days(spark):
     assert current_rows(everywhere.history()).count() == 2
     open_days = sorted(r.date_id for r in current_rows(window.history()).collect())
     assert open_days == [20200105, 20200111, 20200111, 20200331, 20200331, 20200410, 20200411]
+
+
+def test_a_batch_is_numbered_and_merged_in_one_shuffle(spark, capsys):
+    store = HistoryStore(spark, tempfile.mkdtemp(prefix="history-"))
+    store.apply(stage_snapshot(ledger(spark, 1, BATCH1), START, END), 1)
+    upload = dated_receipts(ledger(spark, 2, BATCH2), START, END)
+    merge_upload(store.open_versions(), upload, 2).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    store.apply(upload, 2)
+    replay = replay_history(stage_snapshot(ledger(spark, 1, BATCH1).unionByName(ledger(spark, 2, BATCH2)), START, END))
+    assert sorted(map(tuple, replay.collect())) == sorted(map(tuple, store.history().collect()))
+
+
+def test_receipts_are_followed_without_a_shuffle_by_key(spark, capsys):
+    rows = ledger(spark, 1, BATCH1)
+    replay_history(stage_snapshot(rows, START, END), dated_receipts(rows, START, END)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(taxpayer_id") == 1 and "Exchange hashpartitioning(natural_key" not in plan
