@@ -1,8 +1,8 @@
 """Income facts kept up to date by changes, and handed on as a feed.
 
 A batch changes few facts: those of versions that it opened or closed, and
-those of days whose rate it fetched or revised.  Only these are computed and
-compared with the stored ones, and only what differs is written.  The feed is
+those of days whose rate it fetched or revised.  Only these are computed, as
+they were and as they are, and only what differs is written.  The feed is
 the store: a fact's last row says what it is now, and quarterly totals are
 the sums of all changes.
 """
@@ -21,14 +21,25 @@ FEED = (
 )
 
 
-def changed_days(before: DataFrame | None, after: DataFrame) -> DataFrame:
+def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
     """(date_id) of the days whose rate is new, gone or another one."""
-    if before is None:
-        return after.select("date_id")
     both = before.select("date_id", F.col("rate").alias("was")).join(after.select("date_id", "rate"), "date_id", "full_outer")
     return both.filter(~F.col("was").eqNullSafe(F.col("rate"))).select("date_id")
 
 
+def touched_facts(changed: DataFrame, kept: DataFrame, rates_before: DataFrame, rates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The facts that a batch may have changed, before and after it.
+
+    ``changed`` are the versions that it opened or closed, ``kept`` those that
+    stay open; of these, only the ones on a day whose rate changed count.
+    """
+    days = F.broadcast(changed_days(rates_before, rates))
+    on_receipt, on_sale = days.select(F.col("date_id").alias("r")), days.select(F.col("date_id").alias("s"))
+    rated = kept.join(on_receipt, F.col("date_id") == F.col("r"), "left").join(on_sale, F.col("exchange_date_id") == F.col("s"), "left").filter("r IS NOT NULL OR s IS NOT NULL")
+    closed = F.col("end_batch_id").isNotNull()
+    return tuple(build_facts(changed.filter(side).select(*kept.columns).unionByName(rated.select(*kept.columns)), known) for side, known in ((closed, rates_before), (~closed, rates)))
+
+
 class FactFeed:
     """Changes of facts below ``root``, one folder per batch; a batch with a complete folder is never written again."""
 
@@ -43,10 +54,9 @@ class FactFeed:
         paths = [f"{self.root}/applied={b}" for b in self.completed()]
         return self.spark.read.schema(FEED).parquet(*paths) if paths else self.spark.createDataFrame([], FEED)
 
-    def facts(self, keys: DataFrame | None = None) -> DataFrame:
-        """(natural_key, kind, taxpayer_id, date_id, amount_rub) of all stored facts, or of the given natural keys."""
-        rows = self.changes() if keys is None else self.changes().join(keys, "natural_key", "left_semi")
-        last = rows.groupBy("natural_key", "kind").agg(F.max_by(F.struct("taxpayer_id", "date_id", F.col("after_rub").alias("amount_rub")), "batch_id").alias("of"))
+    def facts(self) -> DataFrame:
+        """(natural_key, kind, taxpayer_id, date_id, amount_rub) of all stored facts."""
+        last = self.changes().groupBy("natural_key", "kind").agg(F.max_by(F.struct("taxpayer_id", "date_id", F.col("after_rub").alias("amount_rub")), "batch_id").alias("of"))
         return last.select("natural_key", "kind", "of.*").filter("amount_rub IS NOT NULL")
 
     def quarterly_income(self) -> DataFrame:
@@ -58,29 +68,20 @@ class FactFeed:
         totals = rows.groupBy("taxpayer_id", "year", "quarter").agg(exact_sum("rub").alias("income_rub"), F.sum("n").alias("n"))
         return totals.filter("n > 0").drop("n")
 
-    def apply(self, batch_id: int, open_versions: DataFrame, changed_keys: DataFrame, rates: DataFrame, rate_days: DataFrame) -> bool:
-        """Brings the facts up to date after a batch; returns False if that was done before.
+    def apply(self, batch_id: int, before: DataFrame, after: DataFrame) -> bool:
+        """Writes what a batch changed; returns False if that was done before.
 
-        ``changed_keys`` are the natural keys whose version opened or closed,
-        ``rate_days`` the days whose rate changed since the last batch.
+        ``before`` and ``after`` hold the facts of the same receipts, at least of all that the batch changed.
         """
         if batch_id in self.completed():
             return False
-        days = F.broadcast(rate_days.distinct())
-        on_receipt, on_sale = days.select(F.col("date_id").alias("r")), days.select(F.col("date_id").alias("s"))
-        marked = open_versions.join(on_receipt, F.col("date_id") == F.col("r"), "left").join(on_sale, F.col("exchange_date_id") == F.col("s"), "left")
-        marked = marked.join(changed_keys.select("natural_key", F.lit(True).alias("c")).distinct(), "natural_key", "left")
-        touched = marked.filter("r IS NOT NULL OR s IS NOT NULL OR c").select(*open_versions.columns)
-        keys = touched.select("natural_key").unionByName(changed_keys.select("natural_key")).distinct()
-        new = build_facts(touched, rates).select("natural_key", "kind", F.struct("taxpayer_id", "date_id", "amount_rub").alias("new"))
-        old = self.facts(keys).select("natural_key", "kind", F.struct("taxpayer_id", "date_id", "amount_rub").alias("old"))
-        both = old.join(new, ["natural_key", "kind"], "full_outer").filter(~F.col("old.amount_rub").eqNullSafe(F.col("new.amount_rub")))
-        action = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
-        of = F.coalesce("new", "old")
-        both.select(
-            F.lit(batch_id).cast("long").alias("batch_id"), "natural_key", "kind", action.alias("action"), of["taxpayer_id"].alias("taxpayer_id"),
-            of["date_id"].alias("date_id"), F.col("old.amount_rub").alias("before_rub"), F.col("new.amount_rub").alias("after_rub"),
-        ).write.mode("overwrite").parquet(f"{self.root}/applied={batch_id}")
+        amount = lambda facts, new: facts.select("natural_key", "kind", "taxpayer_id", "date_id", "amount_rub", F.lit(new).alias("new"))
+        side = lambda new: F.max(F.when(F.col("new") == new, F.col("amount_rub")))
+        both = amount(before, False).unionByName(amount(after, True)).groupBy("natural_key", "kind", "taxpayer_id", "date_id")
+        both = both.agg(side(False).alias("before_rub"), side(True).alias("after_rub")).filter("NOT before_rub <=> after_rub")
+        action = F.when(F.col("before_rub").isNull(), "insert").when(F.col("after_rub").isNull(), "delete").otherwise("update")
+        out = both.select(F.lit(batch_id).cast("long").alias("batch_id"), "natural_key", "kind", action.alias("action"), "taxpayer_id", "date_id", "before_rub", "after_rub")
+        out.write.mode("overwrite").option("compression", "zstd").parquet(f"{self.root}/applied={batch_id}")
         return True
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from kursbook.functions.dates import key_quarter, key_year
 from kursbook.operators import income, series
-from kursbook.operators.fact_feed import FactFeed, changed_days, statement_lines
-from kursbook.operators.history import HistoryStore, stage_snapshot
+from kursbook.operators.fact_feed import FactFeed, statement_lines, touched_facts
+from kursbook.operators.history import HistoryStore, dated_receipts
 from kursbook.plans import ledger, rates
 from kursbook.plans.income import open_versions, usd_rates
 from kursbook.session import new_state_dir
@@ -76,13 +76,13 @@ def load_fact_feed(spark: SparkSession, data_dir: str, root: str) -> FactFeed:
     by_batch = new_state_dir(spark, "known-rates")
     known_rates(records(spark, data_dir), batches).write.partitionBy("known_at").parquet(by_batch)
     known = spark.read.parquet(by_batch)
-    previous = None
+    previous = known.filter(F.lit(False))
     for batch in batches:
         now = known.filter(F.col("known_at") == batch)
         if batch not in feed.completed():
-            store.apply(stage_snapshot(ledger.ledger(spark, data_dir).filter(F.col("batch_id") == batch)), batch)
-            opened, closed = store.opened_closed(batch)
-            feed.apply(batch, store.open_versions(), opened.unionByName(closed), now, changed_days(previous, now))
+            store.apply(dated_receipts(ledger.ledger(spark, data_dir).filter(F.col("batch_id") == batch)), batch)
+            kept = store.open_versions().filter(F.col("batch_id") != batch)
+            feed.apply(batch, *touched_facts(store.changed(batch), kept, previous, now))
         previous = now
     return feed
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kursbook.operators import income as ops
+from kursbook.operators.fact_feed import touched_facts
 from kursbook.operators.history import current_rows
 from kursbook.plans import income, ledger, rates, reporting
 from tests.helpers import rows_of
@@ -69,3 +70,11 @@ def test_statements_run_up_to_the_yearly_income(spark, data_dir):
         assert [r.date_id for r in rows] == sorted(r.date_id for r in rows)
     want = income.quarterly_income(spark, data_dir).groupBy("taxpayer_id", "year").agg(F.sum("income_rub").alias("rub")).collect()
     assert {k: rows[-1].total_rub for k, rows in lines.items()} == {(r.taxpayer_id, r.year): r.rub for r in want}
+
+
+def test_only_versions_on_days_with_another_rate_are_converted_again(spark):
+    versions = "natural_key string, taxpayer_id long, date_id int, batch_id long, end_batch_id long, income_usd decimal(19,4), exchange_date_id int, exchange_value decimal(19,4)"
+    kept = spark.createDataFrame([(k, 1, day, 1, None, Decimal(2), None, None) for k, day in (("same", 20240105), ("revised", 20240106))], versions)
+    before, after = (spark.createDataFrame([(20240105, Decimal(90)), (20240106, Decimal(rate))], "date_id int, rate decimal(18,4)") for rate in (91, 92))
+    facts = touched_facts(kept.limit(0), kept, before, after)
+    assert [[(r.natural_key, r.amount_rub) for r in f.collect()] for f in facts] == [[("revised", Decimal(182))], [("revised", Decimal(184))]]
