@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kursbook.operators import income
-from kursbook.operators.history import HistoryStore, apply_snapshot, current_rows, stage_snapshot
+from kursbook.operators.history import HistoryStore, dated_receipts, merge_upload, with_keys
 from kursbook.operators.tables import VersionedTable, register_batch as append_batch_row
 from kursbook.plans import ledger, rates
 from kursbook.plans.ledger import dropped_reasons
@@ -67,11 +67,11 @@ class IncomeLoad:
         rows = ledger.ledger(spark, self.data_dir).filter(F.col("batch_id") == b)
         dropped = dropped_reasons(rows, daily).filter(F.col("reason").isNotNull()).select("entry_id", "taxpayer_id", "reason")
         dropped.write.mode("overwrite").parquet(f"{self.root}/dropped/batch_id={b}")
-        self.history.apply(stage_snapshot(rows), b)
+        self.history.apply(dated_receipts(rows), b)
 
         facts = self.facts.write(income.build_facts(self.history.open_versions(), daily).select(*income.FACT_COLUMNS))
 
-        self.audit(b, rows, self.history.staged(b), candidates, facts).write.mode("overwrite").parquet(
+        self.audit(b, rows, self.history.staged_receipts(b), candidates, facts).write.mode("overwrite").parquet(
             f"{self.root}/audit/batch_id={b}"
         )
         batch_row = read_table(spark, self.data_dir, "batches").filter(F.col("batch_id") == b)
@@ -107,13 +107,13 @@ class IncomeLoad:
     def audit(self, b: int, rows: DataFrame, staged: DataFrame, candidates: DataFrame, facts: DataFrame) -> DataFrame:
         """Row counts of each load step of batch ``b``, zero counts included."""
         spark = self.spark
-        opened, closed = self.history.opened_closed(b)
+        changed, closed = self.history.changed(b), F.col("end_batch_id").isNotNull()
         counts = [
             rows.select(F.lit("uploaded").alias("step")),
             staged.select(F.lit("staged").alias("step")),
             spark.read.parquet(f"{self.root}/dropped/batch_id={b}").select(F.lit("dropped").alias("step")),
-            opened.select(F.lit("opened").alias("step")),
-            closed.select(F.lit("closed").alias("step")),
+            changed.filter(~closed).select(F.lit("opened").alias("step")),
+            changed.filter(closed).select(F.lit("closed").alias("step")),
             facts.filter(F.col("kind") == "income").select(F.lit("income_facts").alias("step")),
             facts.filter(F.col("kind") == "fx_gain").select(F.lit("gain_facts").alias("step")),
             candidates.filter("valid").select(F.lit("quotes").alias("step")),
@@ -162,19 +162,20 @@ def _diff(before: DataFrame, after: DataFrame, keys: list[str], values: list[str
 
 
 def income_reload_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Differences made by applying the latest batch a second time (expected: none)."""
+    """Differences made by applying the latest batch a second time (expected: none).
+
+    A batch leaves versions closed before it as they are, so those open after the first time are compared.
+    """
     store = ledger.load_history(spark, data_dir, new_state_dir(spark, "reload_check"))
     last = max(ledger.batch_ids(spark, data_dir))
     daily = rates.daily_rates_from(rates.quotes_from(rates.documents(spark, data_dir)))
-    before = store.history()
-    staged = stage_snapshot(ledger.ledger(spark, data_dir).filter(F.col("batch_id") == last))
-    new_versions, closures = apply_snapshot(store.open_versions(), staged, last)
-    closed = before.join(closures.withColumnRenamed("end_batch_id", "_end"), ["natural_key", "batch_id"], "left")
-    after = closed.withColumn("end_batch_id", F.coalesce("_end", "end_batch_id")).drop("_end").unionByName(
-        new_versions.withColumn("end_batch_id", F.lit(None).cast("long")).select(*before.columns)
-    )
-    facts_before = income.build_facts(current_rows(before), daily)
-    facts_after = income.build_facts(current_rows(after), daily)
+    before = store.open_versions().withColumn("end_batch_id", F.lit(None).cast("long"))
+    again = new_state_dir(spark, "reloaded")
+    upload = dated_receipts(ledger.ledger(spark, data_dir).filter(F.col("batch_id") == last))
+    merge_upload(store.open_versions(), upload, last).write.option("compression", "zstd").parquet(again)
+    after = with_keys(spark.read.parquet(again))
+    facts_before = income.build_facts(before, daily)
+    facts_after = income.build_facts(after.filter("end_batch_id IS NULL"), daily)
     diffs = (
         _diff(before, after, ["natural_key", "batch_id"], ["end_batch_id", "version_key", "income_usd", "exchange_value", "exchange_rate"], "history")
         .unionByName(_diff(facts_before, facts_after, ["natural_key", "kind"], ["amount_rub", "batch_id"], "facts"))
