@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kursbook.operators.history import deal_by_day
 from kursbook.session import list_dirs, path_exists
 
 VALUES = ["income_usd", "exchange_date_id", "exchange_value", "exchange_rate"]
@@ -23,27 +24,31 @@ STORED = (
 DAY = ["taxpayer_id", "date_id"]
 
 
-def matched(open_versions: DataFrame, staged: DataFrame) -> DataFrame:
-    """One row per receipt: ``was`` (the open version), ``row`` (the staged row) and ``same`` (equal in all amounts).
+def matched(open_versions: DataFrame, upload: DataFrame, n_uploaded: int) -> DataFrame:
+    """One row per receipt: ``was`` (the open version), ``row`` (the uploaded row) and ``same`` (equal in all amounts).
 
-    Everything happens within a taxpayer's day, so both sides are shuffled once.
+    Everything happens within a taxpayer's day, so both sides are shuffled once
+    and each pass sorts once: of equal candidates, the first of either side meet.
     """
-    was = open_versions.select(*DAY, *VALUES, F.col("latest_entry").alias("at"), "receipt_id", "batch_id")
-    new = staged.select(*DAY, *VALUES, F.col("entry_id").alias("at"), F.lit(None).cast("long").alias("receipt_id"), F.lit(None).cast("long").alias("batch_id"))
-    rows = was.withColumn("staged", F.lit(False)).unionByName(new.withColumn("staged", F.lit(True))).repartition(*DAY)
-    rows = rows.withColumn("pass", F.lit(None).cast("int"))
+    was = open_versions.select(*DAY, *VALUES, F.col("latest_entry").alias("at"), "receipt_id", "batch_id", F.lit(False).alias("new"))
+    none = F.lit(None).cast("long")
+    new = upload.select(*DAY, *VALUES, F.col("entry_id").alias("at"), none.alias("receipt_id"), none.alias("batch_id"), F.lit(True).alias("new"))
+    rows = deal_by_day(was.unionByName(new), 2 * n_uploaded).withColumn("pass", F.lit(None).cast("int")).withColumn("place", F.col("at"))
     income, *others = [F.round(c, 2) if c != "exchange_date_id" else F.col(c) for c in VALUES]
+    free, is_new = F.col("pass").isNull(), F.col("new").cast("int")
     for number, equal in enumerate(([income, *others], [income], []), 1):
-        free = F.col("pass").isNull()
-        rows = rows.withColumn("place", F.row_number().over(Window.partitionBy(*DAY, *equal, free, "staged").orderBy("at")))
-        pair = Window.partitionBy(*DAY, *equal, free, "place")
-        rows = rows.withColumn("meets", free & (F.count("*").over(pair) == 2)).withColumn("other", F.max("receipt_id").over(pair))
-        rows = rows.withColumn("receipt_id", F.when(F.col("meets"), F.col("other")).otherwise(F.col("receipt_id")))
-        rows = rows.withColumn("pass", F.when(F.col("meets"), F.lit(number)).otherwise(F.col("pass")))
-    side = F.struct("batch_id", "at", *VALUES)
-    return rows.groupBy(*DAY, F.coalesce("receipt_id", "at").alias("receipt_id")).agg(
-        F.max(F.when(~F.col("staged"), side)).alias("was"), F.max(F.when(F.col("staged"), side)).alias("row"), F.coalesce(F.max("pass") == 1, F.lit(False)).alias("same")
+        candidates = Window.partitionBy(*DAY, *equal, free).orderBy("at")
+        so_far, all_of_them = (candidates.rowsBetween(Window.unboundedPreceding, end) for end in (Window.currentRow, Window.unboundedFollowing))
+        place = F.when(F.col("new"), F.sum(is_new).over(so_far)).otherwise(F.sum(1 - is_new).over(so_far))
+        pairs = F.least(F.sum(is_new).over(all_of_them), F.sum(1 - is_new).over(all_of_them))
+        rows = rows.withColumn("n", F.when(free & (place <= pairs), place))
+        rows = rows.withColumn("pass", F.when(F.col("n").isNotNull(), F.lit(number)).otherwise(F.col("pass"))).withColumn("place", F.coalesce("n", "place"))
+    met_by = [F.when(F.col("pass") <= last, c).alias(f"by_{i}") for i, (c, last) in enumerate([(income, 2), *((c, 1) for c in others)])]
+    side = F.struct("batch_id", "at", *VALUES, "receipt_id")
+    receipts = rows.groupBy(*DAY, "pass", "place", F.when(free, F.col("new")).alias("alone"), *met_by).agg(
+        F.max(F.when(~F.col("new"), side)).alias("was"), F.max(F.when(F.col("new"), side)).alias("row")
     )
+    return receipts.select(*DAY, F.coalesce("was.receipt_id", "row.at").alias("receipt_id"), "was", "row", F.coalesce(F.col("pass") == 1, F.lit(False)).alias("same"))
 
 
 def versions_after(receipts: DataFrame, batch_id: int) -> DataFrame:
@@ -94,12 +99,12 @@ class ContentHistory:
         """All versions; ``end_batch_id`` is null while a version is open."""
         return self._read(self.applied(), "closed").unionByName(self.open_versions()).select(*VERSION_COLUMNS)
 
-    def apply(self, staged: DataFrame, batch_id: int) -> bool:
-        """Applies one staged upload; an empty one and one applied before change nothing.  Batches come in ascending order."""
+    def apply(self, upload: DataFrame, batch_id: int) -> bool:
+        """Applies one upload, as rows of ``dated_receipts`` or staged; an empty one and one applied before change nothing.  Batches come in ascending order."""
         done = self.applied()
-        if batch_id in done or staged.isEmpty():
+        if batch_id in done or not (n_uploaded := upload.count()):
             return False
         if done and batch_id < done[-1]:
             raise ValueError(f"batch {batch_id} cannot follow batch {done[-1]}")
-        versions_after(matched(self.open_versions(), staged), batch_id).write.mode("overwrite").partitionBy("kind").parquet(self._path(batch_id))
+        versions_after(matched(self.open_versions(), upload, n_uploaded), batch_id).write.mode("overwrite").partitionBy("kind").parquet(self._path(batch_id))
         return True

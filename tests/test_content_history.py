@@ -4,7 +4,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from kursbook.operators.content_history import VERSION_COLUMNS, ContentHistory
+from kursbook.operators.content_history import VERSION_COLUMNS, ContentHistory, matched
 from kursbook.operators.history import stage_snapshot
 from kursbook.plans import ledger
 
@@ -106,3 +106,9 @@ def test_the_ledger_matches_a_plain_loop(spark, odd_dir):
     for r in staged.select("batch_id", *[c.split()[0] for c in STAGED.split(", ")]).collect():
         batches[r[0]].append(tuple(r)[1:])
     assert rows_of(ledger.receipt_history_by_content(spark, odd_dir)) == by_loop(batches)
+
+
+def test_each_pass_sorts_once(spark, tmp_path, capsys):
+    rows = spark.createDataFrame([receipt(1, "10.0000")], STAGED)
+    matched(ContentHistory(spark, str(tmp_path)).open_versions(), rows, 1).explain()
+    assert capsys.readouterr().out.count("- Sort [") <= 4
