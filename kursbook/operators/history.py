@@ -81,6 +81,16 @@ STORED = T.StructType(
     ]
 )
 
+#: An open version with its keys.
+VERSION_SCHEMA = T.StructType(
+    [
+        T.StructField("history_id", T.LongType()),
+        T.StructField("natural_key", T.StringType()),
+        T.StructField("version_key", T.StringType()),
+        *[STORED[c] for c in (*RECEIPT, *VALUES, "batch_id")],
+    ]
+)
+
 
 def dated_receipts(ledger: DataFrame, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END, keep: list[str] | None = None) -> DataFrame:
     """Ledger rows with a receipt day in the calendar, their days as keys; ``keep`` lists extra columns to carry."""
@@ -164,7 +174,7 @@ def merge_upload(open_versions: DataFrame, upload: DataFrame, batch_id: int, sco
     was = open_versions.select(*RECEIPT, "history_id", "batch_id", *VALUES, F.lit(False).alias("new"))
     lot = F.col("lot_order") if numbered else none.cast("int").alias("lot_order")
     rows = upload.select("taxpayer_id", "date_id", lot, F.col("entry_id").alias("history_id"), this.alias("batch_id"), *VALUES, F.lit(True).alias("new"))
-    rows = deal_by_day(was.unionByName(rows), 2 * upload.count())
+    rows = was.unionByName(rows).repartition("taxpayer_id", "date_id")
     if not numbered:
         place = F.row_number().over(Window.partitionBy("taxpayer_id", "date_id", "new").orderBy("history_id"))
         rows = rows.withColumn("lot_order", F.when(F.col("new"), place).otherwise(F.col("lot_order")).cast("int"))
@@ -291,7 +301,7 @@ class HistoryStore:
 
     def open_versions(self, below: int | None = None) -> DataFrame:
         """Versions open after the last completed batch before ``below`` (all batches when None)."""
-        return with_keys(self._open(below), self.money_scale).select(*[c for c in HISTORY_COLUMNS if c != "end_batch_id"])
+        return with_keys(self._open(below), self.money_scale).select(*VERSION_SCHEMA.names)
 
     def apply(self, upload: DataFrame, batch_id: int, batch_row: DataFrame | None = None) -> bool:
         """Apply one batch's upload (see ``merge_upload``); returns False when it was already applied.
