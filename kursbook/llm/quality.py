@@ -43,31 +43,34 @@ def different_ids(ids: DataFrame) -> DataFrame:
     return ids.select(F.col(ids.columns[0]).cast("long").alias("id")).filter("id IS NOT NULL").distinct()
 
 
+def gram_counts(texts: DataFrame) -> np.ndarray:
+    """How often each bucket occurs in the only column."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << BUCKET_BITS, np.int64)
+        for batch in batches:
+            for _, data, offsets in blocks.chunks(pa.chunked_array([batch.column(0)])):
+                total += np.bincount(grams(data, offsets)[1], minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+
+    counts = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(1 << BUCKET_BITS)
+    out[counts["bucket"].to_numpy()] = counts["n"].to_numpy()
+    return out
+
+
 def gram_ratios(docs: DataFrame, trusted: DataFrame, doc_id: str, text: str) -> np.ndarray:
     """Log ratio of trusted to corpus probability for each bucket; zeros where no trusted document exists.
 
     One is added to both counts, so an n-gram that a single document brings counts for it rather than against it.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_trusted, of_all = np.zeros(1 << BUCKET_BITS, np.int64), np.zeros(1 << BUCKET_BITS, np.int64)
-        for batch in batches:
-            good = batch.column(0).is_valid().to_numpy(zero_copy_only=False)
-            for row, data, offsets in blocks.chunks(pa.chunked_array([batch.column(1)])):
-                at, bucket = grams(data, offsets)
-                of_all += np.bincount(bucket, minlength=len(of_all))
-                of_trusted += np.bincount(bucket[good[row + at]], minlength=len(of_all))
-        used = np.flatnonzero(of_all)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(of_trusted[used]), pa.array(of_all[used])], ["bucket", "of_trusted", "of_all"])
-
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    rows = rows.join(different_ids(trusted).withColumn("trusted", F.lit(True)), "id", "left")
-    counts = rows.select("trusted", "text").mapInArrow(count, "bucket long, of_trusted long, of_all long").groupBy("bucket").agg(F.sum("of_trusted").alias("t"), F.sum("of_all").alias("a")).toArrow()
-    both = np.zeros((2, 1 << BUCKET_BITS))
-    both[:, counts["bucket"].to_numpy()] = counts["t"].to_numpy(), counts["a"].to_numpy()
-    if not both[0].any():
+    of_trusted = gram_counts(blocks.with_ids(rows, different_ids(trusted), "id").select("text"))
+    if not of_trusted.any():
         return np.zeros(1 << BUCKET_BITS)
-    return np.log((both[0] + 1) / (both[1] + 1)) + np.log(both[1].sum() / both[0].sum())
+    of_all = gram_counts(rows.select("text"))
+    return np.log((of_trusted + 1) / (of_all + 1)) + np.log(of_all.sum() / of_trusted.sum())
 
 
 def gram_scores(data: np.ndarray, offsets: np.ndarray, ratios: np.ndarray) -> np.ndarray:
@@ -83,7 +86,7 @@ def fitted_threshold(docs: DataFrame, ratios: Broadcast, good: DataFrame, bad: D
     Scores are counted in steps of 0.001.  Without documents of both kinds it is 0.
     """
     labels = different_ids(good).withColumn("bad", F.lit(0)).unionByName(different_ids(bad).withColumn("bad", F.lit(1)))
-    rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text")).join(labels, "id")
+    rows = blocks.with_ids(docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text")), labels, "id")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
