@@ -52,7 +52,8 @@ class LineRuns:
         self.levels: list[list[DataFrame]] = []
 
     def _run(self, keys: DataFrame) -> DataFrame:
-        name = f"line_run_{uuid.uuid4().hex}"
+        # Rows are dealt like buckets first, so that a bucket is one file however many tasks hold the keys.
+        name, keys = f"line_run_{uuid.uuid4().hex}", keys.repartition(*KEY)
         writer = keys.write.bucketBy(blocks.shard_count(keys), *KEY).sortBy(*KEY)
         writer.option("path", new_state_dir(self.spark, "line-runs")).saveAsTable(name)
         return self.spark.table(name)
