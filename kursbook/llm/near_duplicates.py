@@ -210,7 +210,7 @@ def verified(pairs: DataFrame, rows: DataFrame, least: float) -> DataFrame:
     Texts of ``a`` come first and meet those of ``b`` where these lie, so one document may be ``a`` of any number of pairs.
     """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    bodies = blocks.landed(rows.join(wanted, "doc_id", "left_semi").groupBy(F.col("doc_id").alias("rep")).agg(F.max("text").alias("text")), "near-texts")
+    bodies = blocks.landed(blocks.with_ids(rows, wanted, "doc_id").groupBy(F.col("doc_id").alias("rep")).agg(F.max("text").alias("text")), "near-texts")
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -282,6 +282,7 @@ def groups_of(rows: DataFrame, least: float) -> DataFrame:
     shared = blocks.landed(found.join(several, "sketch"), "near-sketches")
     short = F.transform("sketches", lambda x: F.pmod(x, F.lit((1 << 31) - 1)).cast("int"))
     bags = texts.filter("bag IS NOT NULL").groupBy("doc_id").agg(F.max_by(F.struct("bag", short.alias("sketches")), "h1").alias("of")).select("doc_id", "of.*")
+    bags = blocks.landed(bags, "near-bags")
 
     links = spark.createDataFrame([], "a long, b long")
     pairs, worth = blocks.landed(first_pairs(shared, least), "near-pairs"), True

@@ -71,3 +71,19 @@ def test_repeated_and_missing_ids(spark):
     rows = [(4, text), (4, "another text that has the same id"), (9, f"{text} more"), (None, text), (None, None), (2, "another text that has the same id")]
     groups = sorted(near_duplicates.group_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect(), key=str)
     assert sorted((r.doc_id or 0, r.group_id or 0) for r in groups) == [(0, 0), (0, 0), (2, 2), (4, 2), (4, 2), (9, 2)]
+
+
+def test_word_counts_are_shuffled_once_for_all_rounds(spark, monkeypatch, capsys):
+    remaining, plans = near_duplicates.remaining_pairs, []
+
+    def seen(shared, bags, *rest, **options):
+        capsys.readouterr()
+        bags.explain()
+        plans.append(capsys.readouterr().out)
+        return remaining(shared, bags, *rest, **options)
+
+    monkeypatch.setattr(near_duplicates, "remaining_pairs", seen)
+    words = [f"w{i}" for i in range(60)]
+    frame = spark.createDataFrame([(i, " ".join(words[i:] + words[:i])) for i in range(4)], SCHEMA)
+    assert near_duplicates.group_near_duplicates(frame).count() == 4
+    assert plans and all("Scan parquet" in plan and "Exchange" not in plan for plan in plans)
