@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kursbook.llm import blocks
@@ -41,6 +41,10 @@ BINS, COARSE = 4096, 256
 PART = 4096
 #: Rounds of single alignments go on while this share of them finds a near-duplicate; the complete comparison does the rest.
 WORTH = 0.1
+#: Pairs that are worth a task of their own to align.
+ALIGNED = 500
+#: Links that one task joins at once.
+LINKS = 1_000_000
 
 
 def occurrence_labelled(keys: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -119,27 +123,26 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def possible_pairs(docs: pa.Table, least: float, closest: bool) -> pa.Table:
     """(guest, home, share): documents of different groups whose word counts allow the similarity, and the share that they allow.
 
-    With ``closest``, every guest gets the one document that may be most
-    similar.  Otherwise a pair counts at the first sketch that it shares only,
-    and the finer word counts must allow the similarity too.
+    Both must share a sketch.  With ``closest``, every guest gets the one
+    document that may be most similar.  Otherwise the finer word counts must
+    allow the similarity too.
     """
     docs = docs.sort_by("n_words")
-    visits = docs["visits"].to_numpy()
     n, ids, roots = (docs[c].to_numpy() for c in ("n_words", "doc_id", "root"))
     packed = docs["bag"].to_pylist()
     bags = np.stack([unpacked_counts(bag).reshape(COARSE, -1).sum(axis=1) for bag in packed])
-    home, ones = np.flatnonzero(~visits), np.ones(COARSE, np.float32)
+    home, ones = np.flatnonzero(docs["is_home"].to_numpy()), np.ones(COARSE, np.float32)
     homes, sizes = bags[home], n[home]
-    earlier = None if closest else np.stack(docs["sketches"].to_numpy())[:, : docs["k"][0].as_py()]
+    sketches = np.stack(docs["sketches"].to_numpy())
     found = []
-    for i in np.flatnonzero(visits):
+    for i in np.flatnonzero(docs["is_guest"].to_numpy()):
         at = slice(np.searchsorted(sizes, least * n[i]), np.searchsorted(least * sizes, n[i], side="right"))
         share = np.minimum(homes[at], bags[i]) @ ones / np.maximum(sizes[at], n[i])
         keep = np.flatnonzero((share >= least) & (roots[home[at]] != roots[i]))
+        keep = keep[(sketches[home[at][keep]] == sketches[i]).any(axis=1)]
         if closest and len(keep):
             keep = keep[[share[keep].argmax()]]
         elif len(keep):
-            keep = keep[~(earlier[home[at][keep]] == earlier[i]).any(axis=1)]
             own = unpacked_counts(packed[i])
             keep = [k for k in keep if np.minimum(own, unpacked_counts(packed[home[at][k]])).sum() >= least * max(n[i], sizes[at][k])]
         found += [(ids[i], ids[home[at][k]], share[k]) for k in keep]
@@ -222,17 +225,36 @@ def verified(pairs: DataFrame, rows: DataFrame, least: float) -> DataFrame:
 
     one = pairs.join(bodies.select(F.col("rep").alias("a"), F.col("text").alias("text_a")), "a")
     both = one.repartition(blocks.shard_count(rows), "b").join(bodies.select(F.col("rep").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(align, "a long, b long")
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, pairs.count() // ALIGNED)
+    return both.select("a", "b", "text_a", "text_b").coalesce(tasks).mapInArrow(align, "a long, b long")
+
+
+def lowest_of_each(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the links (a, b), and for each the smallest node that the links connect it to."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = at[: len(a)], at[len(a) :]
+    root = np.arange(len(nodes))
+    while (apart := root[a] != root[b]).any():
+        one, other = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root[root] != root).any():
+            root = root[root]
+    return nodes, nodes[root]
 
 
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of the links (a, b): the smallest node it is connected to.
 
-    Alternates two steps that hang nodes below the smallest node in their
-    neighbourhood until no root hangs below another node; each step is one
-    grouping and one join, written out.
+    Each task joins its own share of the links, at most about ``LINKS``.  If
+    they are more than one share, two steps alternate that hang nodes below
+    the smallest node in their neighbourhood until no root hangs below
+    another node; each step is one grouping and one join, written out.
     """
 
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in lowest_of_each(table["a"].to_numpy(), table["b"].to_numpy())], ["node", "root"])
+
     def hang(edges: DataFrame, larger_only: bool) -> DataFrame:
         both = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
         if larger_only:
@@ -245,6 +267,11 @@ def components(links: DataFrame) -> DataFrame:
             out = out.unionByName(least.select(F.col("u").alias("a"), F.col("m").alias("b")))
         return out.filter("a <> b").distinct()
 
+    shares = links.count() // LINKS + 1
+    joined = blocks.landed(links.select("a", "b").coalesce(shares).mapInArrow(join, "node long, root long"), "components")
+    if shares == 1:
+        return joined
+    links = joined.select(F.col("node").alias("a"), F.col("root").alias("b"))
     while True:
         links = blocks.landed(hang(hang(links, True), False), "components")
         roots = links.select(F.col("b").alias("node")).distinct()
@@ -293,14 +320,15 @@ def groups_of(rows: DataFrame, least: float) -> DataFrame:
         # Close texts share many sketches, so a quarter of them is enough to find a close one for most.
         met = shared.filter("sketch % 4 = 0") if worth else shared
         pairs = blocks.decided(spark, lambda: remaining_pairs(grouped(met, links), bags, least, closest=worth), "near-pairs")
-    links = links.unionByName(verified(pairs, rows, least)).unionByName(same_id)
+    links = links.unionByName(blocks.decided(spark, lambda: verified(pairs, rows, least).unionByName(same_id), "near-links"))
     return one.join(components(links).withColumnRenamed("node", "first"), "first", "left").select("doc_id", F.coalesce("root", "first").alias("group_id"))
 
 
 def grouped(shared: DataFrame, stars: DataFrame) -> DataFrame:
-    """Documents by sketch with the group (``root``) that they belong to so far; ``stars`` links each joined document to its root."""
-    roots = stars.select(F.col("a").alias("doc_id"), F.col("b").alias("root"))
-    return shared.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    """Documents by sketch with the group (``root``) that they belong to so far and its size; ``stars`` links each joined document to its root."""
+    sizes = stars.groupBy(F.col("b").alias("root")).agg(F.count("*").alias("size"))
+    roots = stars.select(F.col("a").alias("doc_id"), F.col("b").alias("root")).join(sizes, "root")
+    return shared.join(roots, "doc_id", "left").withColumns({"root": F.coalesce("root", "doc_id"), "size": F.coalesce("size", F.lit(1))})
 
 
 def first_pairs(shared: DataFrame, least: float) -> DataFrame:
@@ -311,28 +339,41 @@ def first_pairs(shared: DataFrame, least: float) -> DataFrame:
     return met.groupBy(F.col("doc_id").alias("b")).agg(F.min("a").alias("a"))
 
 
-def remaining_pairs(shared: DataFrame, bags: DataFrame, least: float, closest: bool) -> DataFrame:
-    """The pairs (a, b) of different groups that share a sketch and may be similar: all, or the closest one of each document.
+def meetings(shared: DataFrame) -> DataFrame:
+    """Where documents of different groups that share a sketch meet: (place, home, guest, doc_id, n_words, root, is_home, is_guest).
 
-    The documents outside a sketch's largest group visit all others; a sketch
-    of one group has none.  Both sides are cut into parts, and each part of one
-    meets each of the other.
+    Documents of one sketch meet at its largest group, if at least half of
+    that group has the sketch, else at the sketch itself.  So documents that
+    share many sketches with a group meet it once, and what meets at a group
+    stays in proportion to its sketches.  Those outside the group visit all
+    others.  Both sides are cut into parts, and each part of one meets each of
+    the other.
     """
-    of_group = shared.groupBy("sketch", "root").agg(F.count("*").alias("n"))
-    sizes = of_group.groupBy("sketch").agg(F.sum("n").alias("all"), F.max(F.struct("n", "root")).alias("main")).filter("all > main.n")
-    homes, guests = (F.ceil(n / PART).cast("int") for n in (F.col("all"), F.col("all") - F.col("main.n")))
-    rows = shared.join(sizes.select("sketch", F.col("main.root").alias("main"), homes.alias("homes"), guests.alias("guests")), "sketch")
+    of_group, of_sketch = Window.partitionBy("sketch", "root"), Window.partitionBy("sketch")
+    # Among equally large groups a hash decides: sketches of the same documents choose the same group, others seldom do.
+    main = F.max(F.struct("n", F.xxhash64("root").alias("h"), "root", "size")).over(of_sketch)
+    rows = shared.repartition("sketch").withColumn("n", F.count("*").over(of_group)).withColumns({"main": main, "all": F.count("*").over(of_sketch)}).filter("all > main.n")
+    place = F.when(F.col("main.n") * 2 >= F.col("main.size"), F.col("main.root")).otherwise(F.col("sketch"))
+    rows = rows.select(place.alias("place"), "doc_id", "n_words", "root", (F.col("root") != F.col("main.root")).alias("visits")).distinct()
+
+    here, number = Window.partitionBy("place"), F.xxhash64("doc_id")
+    homes, guests = (F.greatest(F.ceil(n.over(here) / PART), F.lit(1)).cast("int") for n in (F.count("*"), F.count_if("visits")))
+    rows = rows.withColumns({"homes": homes, "guests": guests})
+    rows = rows.withColumns({"at_home": F.pmod(number, "homes").cast("int"), "as_guest": F.pmod(number, "guests").cast("int")})
+    met_at_home = F.transform(F.sequence(F.lit(0), F.col("guests") - 1), lambda g: F.struct(F.col("at_home").alias("home"), g.alias("guest")))
+    visited = F.transform(F.sequence(F.lit(0), F.col("homes") - 1), lambda h: F.struct(h.alias("home"), F.col("as_guest").alias("guest")))
+    placed = rows.select("*", F.inline(F.when(F.col("visits"), F.array_union(met_at_home, visited)).otherwise(met_at_home)))
+    is_home, is_guest = F.col("home") == F.col("at_home"), F.col("visits") & (F.col("guest") == F.col("as_guest"))
+    return placed.select("place", "home", "guest", "doc_id", "n_words", "root", is_home.alias("is_home"), is_guest.alias("is_guest"))
+
 
-    roles = rows.withColumn("visits", F.explode(F.when(F.col("root") != F.col("main"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
-    own, other = F.when(F.col("visits"), F.col("guests")).otherwise(F.col("homes")), F.when(F.col("visits"), F.col("homes")).otherwise(F.col("guests"))
-    placed = roles.withColumn("mine", F.pmod(F.xxhash64("doc_id"), own).cast("int")).withColumn("theirs", F.explode(F.sequence(F.lit(0), other - 1)))
-    home, guest = F.when(F.col("visits"), F.col("theirs")).otherwise(F.col("mine")), F.when(F.col("visits"), F.col("mine")).otherwise(F.col("theirs"))
-    met = placed.select("sketch", "k", home.alias("home"), guest.alias("guest"), "doc_id", "n_words", "root", "visits").join(bags.drop("sketches") if closest else bags, "doc_id")
+def remaining_pairs(shared: DataFrame, bags: DataFrame, least: float, closest: bool) -> DataFrame:
+    """The pairs (a, b) of different groups that share a sketch and may be similar: all, or the closest one of each document."""
 
     def compare(docs: pa.Table) -> pa.Table:
         return possible_pairs(docs, least, closest)
 
-    found = met.groupBy("sketch", "home", "guest").applyInArrow(compare, "guest long, home long, share double")
+    found = meetings(shared).join(bags, "doc_id").groupBy("place", "home", "guest").applyInArrow(compare, "guest long, home long, share double")
     if closest:
         return found.groupBy(F.col("guest").alias("b")).agg(F.max_by("home", F.struct("share", "home")).alias("a"))
     return found.select(F.least("guest", "home").alias("a"), F.greatest("guest", "home").alias("b")).distinct()

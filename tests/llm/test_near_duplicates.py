@@ -87,3 +87,37 @@ def test_word_counts_are_shuffled_once_for_all_rounds(spark, monkeypatch, capsys
     frame = spark.createDataFrame([(i, " ".join(words[i:] + words[:i])) for i in range(4)], SCHEMA)
     assert near_duplicates.group_near_duplicates(frame).count() == 4
     assert plans and all("Scan parquet" in plan and "Exchange" not in plan for plan in plans)
+
+
+def test_documents_that_share_many_sketches_with_a_group_meet_it_once(spark):
+    sketches = range(1000, 1084)
+    rows = [(s, doc, 100, 0, 30) for s in sketches for doc in range(30) if (doc + s) % 5] + [(s, 99, 100, 99, 1) for s in sketches]
+    met = near_duplicates.meetings(spark.createDataFrame(rows, "sketch long, doc_id long, n_words long, root long, size long")).collect()
+    assert sorted(r.doc_id for r in met) == [*range(30), 99]
+    assert all(r.is_home for r in met) and [r.doc_id for r in met if r.is_guest] == [99]
+
+
+def test_every_guest_meets_every_home_across_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART", 4)
+    rows = [(7, doc, 100, 0 if doc < 20 else doc, 20 if doc < 20 else 1) for doc in range(35)]
+    met = near_duplicates.meetings(spark.createDataFrame(rows, "sketch long, doc_id long, n_words long, root long, size long")).collect()
+    parts = {}
+    for r in met:
+        guests, homes = parts.setdefault((r.home, r.guest), ([], []))
+        guests += [r.doc_id] * r.is_guest
+        homes += [r.doc_id] * r.is_home
+    pairs = sorted((g, h) for guests, homes in parts.values() for g in guests for h in homes)
+    assert pairs == [(g, h) for g in range(20, 35) for h in range(35)]
+
+
+def test_links_are_joined_within_and_across_tasks(spark, monkeypatch):
+    r = random.Random(13)
+    links = [(r.randrange(400), r.randrange(400)) for _ in range(180)] + [(i, i + 1) for i in range(500, 560)]
+    root = {node: node for link in links for node in link}
+    for a, b in links:
+        low, high = sorted((root[a], root[b]))
+        root = {node: low if of == high else of for node, of in root.items()}
+    frame = spark.createDataFrame(links, "a long, b long").repartition(6)
+    for most in (1000, 50):
+        monkeypatch.setattr(near_duplicates, "LINKS", most)
+        assert sorted(map(tuple, near_duplicates.components(frame).collect())) == sorted(root.items())
