@@ -95,7 +95,10 @@ def income_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_income_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every amount behind a taxpayer's yearly income, with its official rates and a running total; written by year."""
     keep = ["lot_order", "income_usd", "exchange_value", "exchange_date_id", "receipt_rate", "sale_rate"]
-    lines = statement_lines(income.build_facts(open_versions(spark, data_dir), usd_rates(spark, data_dir), keep=keep))
+    # Days and lines are both made from the facts, so these are written once instead of being worked out twice.
+    facts, stored = income.build_facts(open_versions(spark, data_dir), usd_rates(spark, data_dir), keep=keep), new_state_dir(spark, "statement-facts")
+    facts.write.option("compression", "zstd").parquet(stored)
+    lines = statement_lines(spark.read.schema(facts.schema).parquet(stored))
     gain = F.col("kind") == "fx_gain"
     out = lines.select(
         "taxpayer_id", "year", "line_no", "date_id", "kind", F.when(gain, F.col("exchange_value")).otherwise(F.col("income_usd")).alias("amount_usd"), "receipt_rate",

@@ -78,3 +78,23 @@ def test_only_versions_on_days_with_another_rate_are_converted_again(spark):
     before, after = (spark.createDataFrame([(20240105, Decimal(90)), (20240106, Decimal(rate))], "date_id int, rate decimal(18,4)") for rate in (91, 92))
     facts = touched_facts(kept.limit(0), kept, before, after)
     assert [[(r.natural_key, r.amount_rub) for r in f.collect()] for f in facts] == [[("revised", Decimal(182))], [("revised", Decimal(184))]]
+
+
+def test_statement_facts_are_worked_out_once(spark, monkeypatch, capsys):
+    columns = "history_id long, natural_key string, version_key string, taxpayer_id long, date_id int, lot_order int, income_usd decimal(19,4), exchange_date_id int, exchange_value decimal(19,4), exchange_rate decimal(18,4), batch_id long"
+    rows = [(1, "a", "a", 5, 20240110, 1, Decimal(10), 20240111, Decimal(10), Decimal(95), 1), (2, "b", "b", 5, 20240111, 1, Decimal(2), None, None, None, 1)]
+    versions = spark.createDataFrame(rows, columns).repartition("taxpayer_id")
+    monkeypatch.setattr(reporting, "open_versions", lambda *_: versions)
+    monkeypatch.setattr(reporting, "usd_rates", lambda *_: spark.createDataFrame([(20240110, Decimal(90)), (20240111, Decimal(92))], "date_id int, rate decimal(18,4)"))
+    lines, plans = reporting.statement_lines, []
+
+    def seen(facts):
+        capsys.readouterr()
+        facts.explain()
+        plans.append(capsys.readouterr().out)
+        return lines(facts)
+
+    monkeypatch.setattr(reporting, "statement_lines", seen)
+    out = reporting.yearly_income_statements(spark, "").orderBy("line_no").collect()
+    assert [(r.line_no, r.kind, r.amount_rub, r.total_rub) for r in out] == [(1, "income", 900, 900), (2, "fx_gain", 20, 920), (3, "income", 184, 1104)]
+    assert "Scan parquet" in plans[0] and "Exchange" not in plans[0]
