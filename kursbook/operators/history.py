@@ -158,7 +158,8 @@ def merge_upload(open_versions: DataFrame, upload: DataFrame, batch_id: int, sco
     """The versions open after a non-empty upload and those that it closes, as ``STORED`` rows.
 
     ``upload`` holds staged rows, or those of ``dated_receipts``: lots are then
-    numbered here, and one shuffle by taxpayer and day does both.  An open
+    numbered here, and one shuffle by taxpayer and day does both, over as many
+    tasks as the rows need to be sorted in memory.  An open
     version whose receipt is absent from the upload, or present with other
     values, closes; a row that is new or changed opens a version.  With
     ``scope="window"`` versions dated outside the upload's days stay open.
@@ -174,7 +175,8 @@ def merge_upload(open_versions: DataFrame, upload: DataFrame, batch_id: int, sco
     was = open_versions.select(*RECEIPT, "history_id", "batch_id", *VALUES, F.lit(False).alias("new"))
     lot = F.col("lot_order") if numbered else none.cast("int").alias("lot_order")
     rows = upload.select("taxpayer_id", "date_id", lot, F.col("entry_id").alias("history_id"), this.alias("batch_id"), *VALUES, F.lit(True).alias("new"))
-    rows = was.unionByName(rows).repartition("taxpayer_id", "date_id")
+    rows = was.unionByName(rows)
+    rows = deal_by_day(rows, rows.count())
     if not numbered:
         place = F.row_number().over(Window.partitionBy("taxpayer_id", "date_id", "new").orderBy("history_id"))
         rows = rows.withColumn("lot_order", F.when(F.col("new"), place).otherwise(F.col("lot_order")).cast("int"))

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from kursbook.operators import income
+from kursbook.operators import history, income
 from kursbook.operators.history import HistoryStore, current_rows, dated_receipts, merge_upload, replay_history, stage_snapshot
 from kursbook.plans.rates import daily_rates_from
 from kursbook.sources.tables import SCHEMAS
@@ -135,6 +135,13 @@ def test_a_batch_is_numbered_and_merged_in_one_shuffle(spark, capsys):
     assert sorted(map(tuple, replay.collect())) == sorted(map(tuple, store.history().collect()))
 
 
+def test_a_merge_takes_as_many_tasks_as_its_rows_need(spark, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 1)
+    store = HistoryStore(spark, tempfile.mkdtemp(prefix="history-"))
+    upload = dated_receipts(ledger(spark, 1, BATCH1), START, END)
+    assert merge_upload(store.open_versions(), upload, 1).rdd.getNumPartitions() == upload.count() > spark.sparkContext.defaultParallelism
+
+
 def test_receipts_are_followed_without_a_shuffle_by_key(spark, capsys):
     rows = ledger(spark, 1, BATCH1)
     replay_history(stage_snapshot(rows, START, END), dated_receipts(rows, START, END)).explain()
