@@ -134,6 +134,8 @@ def pack_documents(
                     [batch.column(0).slice(row, len(coded)), pa.array(curve_keys(ids, lengths)), pa.array(packed, pa.binary()), pa.array([width] * len(coded), pa.int32())],
                     ["doc_id", "key", "ids", "width"],
                 )
+        # A worker that waits for its next task would keep what its batches took.
+        pa.default_memory_pool().release_unused()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Packer(TaskContext.get().partitionId() << 32, sequence_tokens)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from kursbook.llm import token_files
+from kursbook.llm import token_files, tokens
 from kursbook.llm.token_files import HuffmanCode, code_lengths
 
 
@@ -83,3 +83,15 @@ def test_repeated_and_missing_ids_and_empty_tables(spark, tmp_path):
     assert sorted(len(r.ids) for r in got) == [4, 8, 8, 8, 8]
     token_files.write_token_file(frame.limit(0), f"{tmp_path}/empty")
     assert token_files.read_documents(spark, f"{tmp_path}/empty").count() == 0
+
+
+def test_a_worker_keeps_no_more_words_than_it_may(monkeypatch):
+    monkeypatch.setattr(tokens, "MOST_WORDS", 50)
+    monkeypatch.setattr(tokens, "MOST_MISSED", 300)
+    content, r = tokens.word_tokenizer(), random.Random(3)
+    words, plain = tokens.WordIds(content), Tokenizer.from_str(content)
+    for _ in range(5):
+        # Made-up words, most of them new to every text.
+        text = " ".join("".join(r.choices("abcdeé9-", k=5)) + r.choice(["", ",", "."]) for _ in range(200))
+        assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert len(words) <= 50
